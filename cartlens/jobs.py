@@ -5,11 +5,15 @@ DataFrame of one query."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.plans import kpis
+from cartlens.ingest import cells, merge
+from cartlens.ingest.dimensions import load_dimensions
+from cartlens.plans import kpis, views
+from cartlens.session import run_folder
 from cartlens.sources.tables import CartTables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -53,3 +57,66 @@ city_summary = over_tables(kpis.city_summary, "carts", "customers")
 revenue_by_device = over_tables(kpis.revenue_by_device, "carts", "customers")
 revenue_by_month = over_tables(kpis.revenue_by_month, "carts")
 traffic_source_summary = over_tables(kpis.traffic_source_summary, "carts")
+
+
+# Sheet export typing and the insert-only merge.
+
+cart_sheet_typed = over_tables(cells.typed_lines, "exports")
+cart_sheet_rejects = over_tables(cells.rejected_cells, "exports")
+cart_key_guard = over_tables(cells.key_guard, "exports")
+cart_staging_snapshot = over_tables(cells.staging_snapshot, "exports")
+cart_sheet_ignored_edits = over_tables(merge.ignored_edits, "carts", "exports")
+
+
+def _merged(spark: SparkSession, root: str, job: str) -> merge.MergeTable:
+    folder = run_folder(spark, job)
+    table = merge.MergeTable(spark, folder, name=f"{job}_{os.path.basename(folder)[:12]}")
+    tables = CartTables(spark, root)
+    return merge.merge_exports(table, tables.exports, carts=tables.carts)
+
+
+def cart_sheet_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every export, in batch_id order, into a copy of cart_events in a
+    new folder under the work root; the merged cart table."""
+    return _merged(spark, root, "cart_sheet_merge").table()
+
+
+def cart_sheet_merge_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines read, lines staged and carts inserted per merged export."""
+    return _merged(spark, root, "cart_sheet_merge_counts").counts()
+
+
+def cart_sheet_merge_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all exports, then run the finished merge again over the same
+    folder: the replay skips every recorded export. The merged table."""
+    tables = CartTables(spark, root)
+    table = _merged(spark, root, "cart_sheet_merge_restart")
+    again = merge.MergeTable(spark, table.root, name=table.name)
+    return merge.merge_exports(again, tables.exports, carts=tables.carts).table()
+
+
+def dimension_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load customers and products as catalog tables under their declared
+    schemas; rows, distinct keys and NULL keys per table."""
+    tables = CartTables(spark, root)
+    return load_dimensions(spark, tables.customers, tables.products, run_folder(spark, "dimensions"))
+
+
+def kpi_view_registration(spark: SparkSession, root: str) -> DataFrame:
+    """Register the seventeen KPI views over catalog tables for the cart,
+    customer and product tables; the row count of each view."""
+    tables = CartTables(spark, root)
+    folder = run_folder(spark, "kpi_views")
+    load_dimensions(spark, tables.customers, tables.products, folder).collect()
+    carts = merge.MergeTable(spark, folder, name=f"kpi_carts_{os.path.basename(folder)[:12]}")
+    merge.create_table(carts, tables.carts)
+    names = views.register_views(spark, carts.table(), spark.table("customers"), spark.table("products"))
+    return views.view_row_counts(spark, names)
+
+
+def kpi_report(spark: SparkSession, root: str) -> DataFrame:
+    """Compute all seventeen KPIs over one read of the tables and publish
+    them as Parquet under a new folder; the row count of each."""
+    tables = CartTables(spark, root)
+    return views.publish_report(spark, tables.carts, tables.customers, tables.products,
+                                run_folder(spark, "kpi_report"))
