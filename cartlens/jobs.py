@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.ingest import cells, merge
 from cartlens.ingest.dimensions import load_dimensions
-from cartlens.plans import kpis, views
+from cartlens.plans import approx, customers, kpis, products, quality, segments, trends, views
 from cartlens.session import run_folder
 from cartlens.sources.tables import CartTables
 
@@ -120,3 +120,79 @@ def kpi_report(spark: SparkSession, root: str) -> DataFrame:
     tables = CartTables(spark, root)
     return views.publish_report(spark, tables.carts, tables.customers, tables.products,
                                 run_folder(spark, "kpi_report"))
+
+
+# Customers.
+customer_cart_summary = over_tables(customers.customer_cart_summary, "carts")
+customer_rfm_scores = over_tables(customers.customer_rfm_scores, "carts")
+customer_cohort_retention = over_tables(customers.customer_cohort_retention, "carts")
+repeat_buyer_share = over_tables(customers.repeat_buyer_share, "carts")
+heavy_customers = over_tables(customers.heavy_customers, "carts")
+customers_without_carts = over_tables(customers.customers_without_carts, "carts", "customers")
+customer_labels_normalized = over_tables(customers.customer_labels_normalized, "customers")
+customer_first_channel = over_tables(customers.customer_first_channel, "carts")
+customer_days_between_carts = over_tables(customers.customer_days_between_carts, "carts")
+new_vs_returning_by_month = over_tables(customers.new_vs_returning_by_month, "carts")
+top_customers_by_revenue = over_tables(customers.top_customers_by_revenue, "carts")
+
+# Products and categories.
+product_summary = over_tables(products.product_summary, "carts", "products")
+products_never_sold = over_tables(products.products_never_sold, "carts", "products")
+product_labels_normalized = over_tables(products.product_labels_normalized, "products")
+top_products_overall = over_tables(products.top_products_overall, "carts", "products")
+revenue_rollup_category_product = over_tables(products.revenue_rollup_category_product, "carts", "products")
+avg_completed_value_by_category = over_tables(products.avg_completed_value_by_category, "carts", "products")
+category_share_within_device = over_tables(
+    products.category_share_within_device, "carts", "customers", "products"
+)
+category_revenue_share = over_tables(products.category_revenue_share, "carts", "products")
+revenue_by_category_month = over_tables(products.revenue_by_category_month, "carts", "products")
+abandonment_by_category = over_tables(products.abandonment_by_category, "carts", "products")
+
+# Data quality.
+traffic_source_normalized = over_tables(quality.traffic_source_normalized, "carts")
+abandonment_by_channel = over_tables(quality.abandonment_by_channel, "carts")
+cart_null_profile = over_tables(quality.cart_null_profile, "carts")
+orphan_carts = over_tables(quality.orphan_carts, "carts", "customers", "products")
+duplicate_cart_keys = over_tables(quality.duplicate_cart_keys, "carts")
+late_loaded_carts = over_tables(quality.late_loaded_carts, "carts")
+cart_value_outliers = over_tables(quality.cart_value_outliers, "carts")
+session_minutes_histogram = over_tables(quality.session_minutes_histogram, "carts")
+
+
+def cart_events_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the cart table with one row per cart key (first loaded wins)
+    in a new folder under the work root."""
+    return quality.cart_events_dedup(CartTables(spark, root).carts, run_folder(spark, "cart_events_dedup"))
+
+
+def cart_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide cart table, partitioned by cart month, in a new folder
+    under the work root."""
+    t = CartTables(spark, root)
+    return quality.cart_enriched(t.carts, t.customers, t.products, run_folder(spark, "cart_enriched"))
+
+
+# Calendar trends.
+revenue_running_total_by_month = over_tables(trends.revenue_running_total_by_month, "carts")
+revenue_month_over_month = over_tables(trends.revenue_month_over_month, "carts")
+daily_cart_summary = over_tables(trends.daily_cart_summary, "carts")
+revenue_by_source_month = over_tables(trends.revenue_by_source_month, "carts")
+abandonment_rate_by_month = over_tables(trends.abandonment_rate_by_month, "carts")
+revenue_as_of_load_month = over_tables(trends.revenue_as_of_load_month, "carts")
+
+# Segments and tests.
+abandonment_rate_by_session_band = over_tables(segments.abandonment_rate_by_session_band, "carts")
+abandonment_by_device_and_source = over_tables(segments.abandonment_by_device_and_source, "carts", "customers")
+abandonment_by_city = over_tables(segments.abandonment_by_city, "carts", "customers")
+abandonment_by_age_band = over_tables(segments.abandonment_by_age_band, "carts", "customers")
+abandonment_by_items_in_cart = over_tables(segments.abandonment_by_items_in_cart, "carts")
+abandonment_cube_device_source = over_tables(segments.abandonment_cube_device_source, "carts", "customers")
+abandonment_segment_chi_square = over_tables(segments.abandonment_segment_chi_square, "carts", "customers")
+abandonment_rate_intervals = over_tables(segments.abandonment_rate_intervals, "carts")
+
+# Approximate summaries.
+approx_distinct_customers_by_source = over_tables(approx.approx_distinct_customers_by_source, "carts")
+cart_value_quantiles = over_tables(approx.cart_value_quantiles, "carts")
+approx_heavy_customers = over_tables(approx.approx_heavy_customers, "carts")
+session_minutes_median_by_outcome = over_tables(approx.session_minutes_median_by_outcome, "carts")
