@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.ingest import cells, merge
 from cartlens.ingest.dimensions import load_dimensions
-from cartlens.plans import approx, customers, kpis, products, quality, segments, trends, views
+from cartlens.plans import approx, customers, kpis, models, products, quality, segments, trends, views
 from cartlens.session import run_folder
 from cartlens.sources.tables import CartTables
 
@@ -196,3 +196,9 @@ approx_distinct_customers_by_source = over_tables(approx.approx_distinct_custome
 cart_value_quantiles = over_tables(approx.cart_value_quantiles, "carts")
 approx_heavy_customers = over_tables(approx.approx_heavy_customers, "carts")
 session_minutes_median_by_outcome = over_tables(approx.session_minutes_median_by_outcome, "carts")
+
+# Models.
+abandonment_logistic_fit = over_tables(models.abandonment_logistic_fit, "carts")
+abandonment_model = over_tables(models.abandonment_model, "carts", "customers")
+abandonment_driver_ranking = over_tables(models.abandonment_driver_ranking, "carts", "customers")
+customer_segments = over_tables(models.customer_segments, "carts")
