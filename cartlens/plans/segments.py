@@ -195,7 +195,7 @@ def abandonment_segment_chi_square(carts: DataFrame, customers: DataFrame) -> Da
     stats = with_totals.groupBy("segmentation").agg(
         F.sum("observed").alias("n"),
         F.sum(F.col("observed") * F.col("observed") / (F.col("_row") * F.col("_col"))).alias("_ratio"),
-        F.count_distinct("segment").alias("_segments"),
+        F.count_distinct(F.struct("segment")).alias("_segments"),
         F.count_distinct("outcome").alias("_outcomes"),
     )
     dof = ((F.col("_segments") - 1) * (F.col("_outcomes") - 1)).cast("bigint")
