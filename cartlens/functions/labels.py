@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 KNOWN_CHANNELS = ("Ads", "Email", "Social", "Organic", "Referral", "Direct")
 
 
+# White space removed around labels and cells: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(text: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(text: Column) -> Column:

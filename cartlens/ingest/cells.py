@@ -9,7 +9,8 @@ calendar date. traffic_source is kept as typed, empty becoming NULL.
 
 A line is typed when all its cells pass; every failing non-empty cell is
 reported with its export, line number, column name and raw text. Both come
-from one projection of the lines, so typing stays a single map-side pass.
+from the same projections of the lines, so typing stays a single map-side
+pass inside generated code.
 """
 
 from __future__ import annotations
@@ -47,31 +48,20 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(_AMOUNT), text.try_cast(MONEY))
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
-
-
 def parse_cart_date(text: Column) -> Column:
     """A trimmed cell as a UTC timestamp; NULL for other layouts and for
-    dates that do not exist."""
-    utc = F.lit("UTC")
-    full = F.try_make_timestamp(
-        _part(text, _DATETIME, 1), _part(text, _DATETIME, 2), _part(text, _DATETIME, 3),
-        _part(text, _DATETIME, 4), _part(text, _DATETIME, 5), _part(text, _DATETIME, 6), utc,
-    )
-    iso = F.try_make_timestamp(
-        _part(text, _DATE_ISO, 1), _part(text, _DATE_ISO, 2), _part(text, _DATE_ISO, 3),
-        F.lit(0), F.lit(0), F.lit(0), utc,
-    )
-    day_first = F.try_make_timestamp(
-        _part(text, _DATE_DAY_FIRST, 3), _part(text, _DATE_DAY_FIRST, 2), _part(text, _DATE_DAY_FIRST, 1),
-        F.lit(0), F.lit(0), F.lit(0), utc,
-    )
-    return (
-        F.when(text.rlike(_DATETIME), full)
-        .when(text.rlike(_DATE_ISO), iso)
-        .when(text.rlike(_DATE_DAY_FIRST), day_first)
+    dates that do not exist. The three layouts are rewritten to one text
+    form and parsed once, with an explicit UTC offset."""
+    canonical = (
+        F.when(text.rlike(_DATETIME), text)
+        .when(text.rlike(_DATE_ISO), F.concat(text, F.lit(" 00:00:00")))
+        .when(
+            text.rlike(_DATE_DAY_FIRST),
+            F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"),
+                     F.substring(text, 1, 2), F.lit(" 00:00:00")),
+        )
     )
+    return F.try_to_timestamp(F.concat(canonical, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
 
 
 def _parse(name: str, text: Column) -> Column:
@@ -83,41 +73,62 @@ def _parse(name: str, text: Column) -> Column:
 
 
 def with_typing(lines: DataFrame) -> DataFrame:
-    """Lines with their typed cart columns and ``_failures``: an array of
-    (column_name, raw_value) for every non-empty cell that fails."""
+    """Lines with their typed cart columns, the raw cells (``_raw_<col>``)
+    and one failure flag per typed column (``_bad_<col>``: a non-empty cell
+    that fails).
+
+    Cells are trimmed in one projection and parsed in the next, so each
+    trim runs once per cell; Spark keeps the two projections apart because
+    the trimmed text is used several times.
+    """
+    keys = [F.col(k) for k in LINE_KEYS]
+    trimmed = lines.select(
+        *keys,
+        *[F.col(c).alias(f"_raw_{c}") for c in CART_COLUMNS],
+        *[_cleaned(F.col(c)).alias(f"_t_{c}") for c in CART_COLUMNS if c != "traffic_source"],
+    )
     typed_cols = []
-    failures = []
+    flags = []
     for name in CART_COLUMNS:
-        raw = F.col(name)
         if name == "traffic_source":
+            raw = F.col(f"_raw_{name}")
             typed_cols.append(F.when(raw != "", raw).alias(name))
             continue
-        text = _cleaned(raw)
+        text = F.col(f"_t_{name}")
         value = _parse(name, text)
         typed_cols.append(value.alias(name))
-        failures.append(
-            F.when(text.isNotNull() & value.isNull(),
-                   F.struct(F.lit(name).alias("column_name"), raw.alias("raw_value")))
-        )
-    return lines.select(
-        *[F.col(k) for k in LINE_KEYS],
-        *typed_cols,
-        F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("_failures"),
-    )
+        flags.append((text.isNotNull() & value.isNull()).alias(f"_bad_{name}"))
+    return trimmed.select(*keys, *[F.col(f"_raw_{c}") for c in CART_COLUMNS], *typed_cols, *flags)
+
+
+def _any_bad() -> Column:
+    out = None
+    for name in CART_COLUMNS:
+        if name == "traffic_source":
+            continue
+        flag = F.col(f"_bad_{name}")
+        out = flag if out is None else out | flag
+    return out
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Lines whose cells all pass, with batch_id, row_number, exported_at and
     the nine typed cart columns."""
-    return with_typing(lines).where(F.size("_failures") == 0).drop("_failures")
+    return with_typing(lines).where(~_any_bad()).select(*LINE_KEYS, *CART_COLUMNS)
 
 
 def rejected_cells(lines: DataFrame) -> DataFrame:
     """One row per failing cell: batch_id, row_number, column_name, raw_value."""
+    cells = [
+        F.when(F.col(f"_bad_{c}"), F.struct(F.lit(c).alias("column_name"), F.col(f"_raw_{c}").alias("raw_value")))
+        for c in CART_COLUMNS
+        if c != "traffic_source"
+    ]
     return (
         with_typing(lines)
-        .where(F.size("_failures") > 0)
-        .select("batch_id", "row_number", F.explode("_failures").alias("f"))
+        .where(_any_bad())
+        .select("batch_id", "row_number", F.explode(F.array(*cells)).alias("f"))
+        .where(F.col("f").isNotNull())
         .select("batch_id", "row_number", "f.column_name", "f.raw_value")
     )
 

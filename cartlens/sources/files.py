@@ -28,16 +28,16 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def read_sheet_export(spark: SparkSession, root: str, worksheet: str) -> DataFrame:
     """Read every line of one worksheet's exports as text cells.
 
-    ``{root}/{worksheet}`` holds headered CSV files; empty cells stay empty
-    strings so that typing can tell an empty cell from a missing one.
+    ``{root}/{worksheet}`` holds headered CSV files. Every cell is text, and
+    an empty or missing cell reads as an empty string, as the sheet shows it.
     """
-    return (
+    df = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("emptyValue", "")
-        .option("nullValue", None)
+        .option("inferSchema", False)
         .csv(os.path.join(root, worksheet))
     )
+    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns])
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
