@@ -5,13 +5,16 @@ regression by Newton's method: each iteration is one aggregation pass that
 sums the gradient and Hessian over all rows on the executors, and only the
 4 x 4 system is solved on the driver. The other models use Spark ML
 pipelines, which train with distributed passes over the data as well.
+Fitted models score through column expressions built from their
+coefficients or centres, so scoring stays in generated code and ships no
+model object (with its training summary) to the executors.
 """
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -149,26 +152,37 @@ def _labelled(frame: DataFrame) -> DataFrame:
     return frame.where(F.col("abandoned").isin(0, 1)).withColumn("label", F.col("abandoned").cast("double"))
 
 
+def _logistic_probability(model: PipelineModel, frame: DataFrame) -> DataFrame:
+    """Run the feature stages of a fitted pipeline and add ``_p``, the
+    probability of abandonment from the fitted logistic coefficients."""
+    features = PipelineModel(model.stages[:-1]).transform(frame)
+    fitted = model.stages[-1]
+    x = vector_to_array(F.col("features"))
+    margin = F.lit(float(fitted.intercept))
+    for i, w in enumerate(fitted.coefficients.toArray()):
+        margin = margin + x[i] * F.lit(float(w))
+    return features.withColumn("_p", 1.0 / (1.0 + F.exp(-margin)))
+
+
 def abandonment_model(carts: DataFrame, customers: DataFrame) -> DataFrame:
     """Train a logistic model of abandonment on four carts in five and score
     every cart: cart_id, customer_id, abandoned, split, abandon_probability,
     predicted (1 when the probability is at least 0.5)."""
     frame = model_frame(carts, customers).persist(StorageLevel.MEMORY_AND_DISK)
     model = _pipeline(ALL_INPUTS).fit(_labelled(frame).where(F.col("split") == "train"))
-    scored = model.transform(frame)
-    prob = vector_to_array(F.col("probability"))[1]
-    return scored.select(
+    prob = F.col("_p")
+    return _logistic_probability(model, frame).select(
         "cart_id", "customer_id", "abandoned", "split",
         prob.alias("abandon_probability"), (prob >= 0.5).cast("bigint").alias("predicted"),
     )
 
 
-def _deviance(model, data: DataFrame) -> float:
-    p = vector_to_array(F.col("probability"))[1]
+def _deviance(model: PipelineModel, data: DataFrame) -> float:
+    p = F.col("_p")
     ll = F.when(F.col("label") == 1.0, F.log(F.greatest(p, F.lit(1e-15)))).otherwise(
         F.log(F.greatest(1.0 - p, F.lit(1e-15)))
     )
-    return float(model.transform(data).agg(F.sum(ll)).first()[0]) * -2.0
+    return float(_logistic_probability(model, data).agg(F.sum(ll)).first()[0]) * -2.0
 
 
 def abandonment_driver_ranking(carts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -223,14 +237,22 @@ def customer_segments(carts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         F.log1p(F.col("frequency").cast("double")).alias("_f"),
         (F.signum(F.col("monetary")) * F.log1p(F.abs(F.col("monetary")))).alias("_m"),
         F.coalesce(F.col("abandonment_pct"), F.lit(0.0)).alias("_a"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m", "_a"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=200, tol=1e-9),
     ])
     model = pipe.fit(scaled)
-    return model.transform(scaled).select(
-        "customer_id", F.col("segment").cast("int").alias("segment"),
+    x = vector_to_array(F.col("features"))
+    # Squared distance to each fitted centre; the segment is the nearest
+    # one, ties going to the lower index as in k-means prediction.
+    dist = [
+        sum(((x[i] - F.lit(float(c))) ** 2 for i, c in enumerate(centre)), F.lit(0.0))
+        for centre in model.stages[-1].clusterCenters()
+    ]
+    nearest = F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(s).alias("s")) for s, d in enumerate(dist)]))
+    return PipelineModel(model.stages[:-1]).transform(scaled).select(
+        "customer_id", nearest["s"].cast("int").alias("segment"),
         "recency_days", "frequency", "monetary", "abandonment_pct",
     )

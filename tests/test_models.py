@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cartlens.plans import models, segments
@@ -120,6 +121,19 @@ def test_customer_segments_assign_nearest_centre(spark, data_root):
     assert (nearest == seg["segment"].to_numpy()).mean() > 0.99
 
 
+def test_models_score_after_an_observation_in_the_session(spark, data_root):
+    # Observed metrics give the session state that cannot be serialized;
+    # scoring must not ship anything that refers to the session.
+    obs = Observation("rows_seen")
+    spark.range(10).observe(obs, F.count(F.lit(1)).alias("n")).collect()
+    assert obs.get["n"] == 10
+    carts, customers = _made_up_carts(spark, n=600, seed=3)
+    assert models.abandonment_model(carts, customers).count() == 600
+    assert models.abandonment_driver_ranking(carts, customers).count() == len(models.FACTORS)
+    real = CartTables(spark, table_dir(data_root, "sf0.001")).carts
+    assert models.customer_segments(real).count() > 0
+
+
 def test_wilson_interval_matches_formula(spark, data_root):
     carts = CartTables(spark, table_dir(data_root, "sf0.01")).carts
     z = segments.Z95
