@@ -118,17 +118,26 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_cells(lines: DataFrame) -> DataFrame:
-    """One row per failing cell: batch_id, row_number, column_name, raw_value."""
+    """One row per failing cell: batch_id, row_number, column_name, raw_value.
+
+    Each line's failing cells are gathered into one array in the same
+    projection that types them and then exploded; a line without failures
+    has an empty array and yields no rows, so no filter re-evaluates the
+    parsing below the projection.
+    """
     cells = [
-        F.when(F.col(f"_bad_{c}"), F.struct(F.lit(c).alias("column_name"), F.col(f"_raw_{c}").alias("raw_value")))
+        F.struct(
+            F.col(f"_bad_{c}").alias("bad"),
+            F.lit(c).alias("column_name"),
+            F.col(f"_raw_{c}").alias("raw_value"),
+        )
         for c in CART_COLUMNS
         if c != "traffic_source"
     ]
+    failing = F.filter(F.array(*cells), lambda cell: cell["bad"])
     return (
         with_typing(lines)
-        .where(_any_bad())
-        .select("batch_id", "row_number", F.explode(F.array(*cells)).alias("f"))
-        .where(F.col("f").isNotNull())
+        .select("batch_id", "row_number", F.explode(failing).alias("f"))
         .select("batch_id", "row_number", "f.column_name", "f.raw_value")
     )
 
