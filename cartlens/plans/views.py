@@ -35,34 +35,61 @@ def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     return out
 
 
+def report_frame(carts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """All seventeen KPIs as one frame: ``kpi_name`` and one struct column per
+    KPI holding that KPI's row (NULL on the rows of the other KPIs), so every
+    KPI keeps its own columns and types while the whole refresh is one plan.
+    """
+    parts = {name: kpis.compute(name, carts, customers, products) for name in KPI_NAMES}
+    types = {name: df.select(F.struct(*df.columns).alias("r")).schema["r"].dataType
+             for name, df in parts.items()}
+    frames = []
+    for name, df in parts.items():
+        frames.append(df.select(
+            F.lit(name).alias("kpi_name"),
+            *[
+                (F.struct(*df.columns) if other == name else F.lit(None).cast(types[other])).alias(other)
+                for other in KPI_NAMES
+            ],
+        ))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def publish_report(spark: SparkSession, carts: DataFrame, customers: DataFrame,
                    products: DataFrame, out_dir: str) -> DataFrame:
-    """Compute all seventeen KPIs over one cached read of the tables and
-    write each to ``out_dir/<kpi>`` as Parquet. Returns view_name, row_count
-    of what was written.
+    """Compute all seventeen KPIs in one job and write them to ``out_dir`` as
+    one Parquet dataset partitioned by kpi_name (read one back with
+    ``read_report``). Returns view_name, row_count of what was written.
 
-    The cart columns the KPIs use are read once and kept in executor memory
-    (spilling to disk) for the seventeen jobs, instead of scanning the fact
-    table seventeen times.
+    The cart columns the KPIs use are cached, so the seventeen aggregations
+    of the job share one scan of the fact table; tasks that need a cached
+    partition another task is computing wait for it instead of reading the
+    table again. KPI rows number at most the dimension values they group
+    by, so gathering each KPI into one file before the write moves little.
     """
     shared = carts.select(
         "cart_id", "customer_id", "product_id", "cart_date", "cart_value",
         "items_in_cart", "session_minutes", "traffic_source", "abandoned",
     ).persist()
     try:
-        for name in KPI_NAMES:
-            kpis.compute(name, shared, customers, products).write.mode("overwrite").parquet(
-                os.path.join(out_dir, name)
-            )
+        report_frame(shared, customers, products).repartition("kpi_name").write.mode(
+            "overwrite"
+        ).partitionBy("kpi_name").parquet(out_dir)
     finally:
         shared.unpersist()
-    parts = [
-        spark.read.parquet(os.path.join(out_dir, n)).agg(
-            F.lit(n).alias("view_name"), F.count(F.lit(1)).alias("row_count")
-        )
-        for n in KPI_NAMES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    written = spark.read.parquet(out_dir).groupBy("kpi_name").agg(F.count(F.lit(1)).alias("row_count"))
+    names = spark.createDataFrame([(n,) for n in KPI_NAMES], "kpi_name string")
+    return names.join(written, "kpi_name", "left").select(
+        F.col("kpi_name").alias("view_name"),
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+    )
+
+
+def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One KPI of a published report, with the KPI's own columns."""
+    if name not in KPI_NAMES:
+        raise ValueError(f"not a KPI: {name!r}")
+    return spark.read.parquet(out_dir).where(F.col("kpi_name") == name).select(f"{name}.*")

@@ -85,3 +85,28 @@ def test_band_and_channel_counts_add_up(spark):
     total = kpis.abandonment_rate(carts).collect()[0].total_carts
     for df in (kpis.abandonment_by_cart_value(carts), kpis.abandonment_by_traffic_source(carts)):
         assert sum(r.total_carts for r in df.collect()) == total
+
+
+@pytest.mark.parametrize("source", ["fixture", "odd"])
+def test_published_report_round_trips_every_kpi(spark, data_root, source, tmp_path):
+    from cartlens.plans import views
+    from cartlens.sources.tables import CartTables
+    from tests.conftest import table_dir
+
+    if source == "fixture":
+        carts, customers, products = frames(spark)
+    else:
+        t = CartTables(spark, table_dir(data_root, "odd"))
+        carts, customers, products = t.carts, t.customers, t.products
+    out = str(tmp_path / "report")
+    counts = {r.view_name: r.row_count for r in
+              views.publish_report(spark, carts, customers, products, out).collect()}
+    assert set(counts) == set(views.KPI_NAMES)
+    for name in views.KPI_NAMES:
+        want = kpis.compute(name, carts, customers, products)
+        got = views.read_report(spark, out, name)
+        # Parquet reads every column back as nullable; names and types must hold.
+        assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in want.schema], name
+        rows = sorted(map(repr, got.collect()))
+        assert rows == sorted(map(repr, want.collect())), name
+        assert counts[name] == len(rows), name
