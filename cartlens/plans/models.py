@@ -12,6 +12,8 @@ model object (with its training summary) to the executors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +23,7 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringInd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from cartlens.functions.calendar import utc_day
 from cartlens.functions.labels import blank_to_null, channel_of, title_word
@@ -126,23 +129,34 @@ def model_frame(carts: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(inputs: list[str]) -> Pipeline:
-    numeric = ["session_minutes", "cart_value", "items_in_cart", "age"]
-    imputed = [f"{c}_f" for c in numeric]
-    stages = [
-        Imputer(inputCols=numeric, outputCols=imputed, strategy="median"),
+NUMERIC_INPUTS = ["session_minutes", "cart_value", "items_in_cart", "age"]
+
+
+def _feature_stages() -> list:
+    """Median imputation of the numeric inputs and one-hot encoding of the
+    channel, device and gender labels."""
+    return [
+        Imputer(inputCols=NUMERIC_INPUTS, outputCols=[f"{c}_f" for c in NUMERIC_INPUTS], strategy="median"),
         StringIndexer(inputCols=["channel", "device", "gender"],
                       outputCols=["channel_idx", "device_idx", "gender_idx"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["channel_idx", "device_idx", "gender_idx"],
                       outputCols=["channel_vec", "device_vec", "gender_vec"], handleInvalid="keep"),
     ]
-    cols = [f"{c}_f" if c in numeric else c for c in inputs]
-    stages += [
+
+
+def _model_stages(inputs: list[str]) -> list:
+    """Assemble and standardize the chosen inputs, then fit the logistic
+    regression; the fitted regression is always the last stage."""
+    cols = [f"{c}_f" if c in NUMERIC_INPUTS else c for c in inputs]
+    return [
         VectorAssembler(inputCols=cols, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0),
     ]
-    return Pipeline(stages=stages)
+
+
+def _pipeline(inputs: list[str]) -> Pipeline:
+    return Pipeline(stages=_feature_stages() + _model_stages(inputs))
 
 
 ALL_INPUTS = ["session_minutes", "cart_value", "items_in_cart", "channel_vec", "device_vec", "gender_vec", "age"]
@@ -188,15 +202,28 @@ def _deviance(model: PipelineModel, data: DataFrame) -> float:
 def abandonment_driver_ranking(carts: DataFrame, customers: DataFrame) -> DataFrame:
     """Rank the candidate factors by how much worse the fitted model gets
     without them: deviance_increase is the rise in training deviance (twice
-    the negative log-likelihood) when the factor's inputs are removed."""
-    frame = _labelled(model_frame(carts, customers)).persist(StorageLevel.MEMORY_AND_DISK)
+    the negative log-likelihood) when the factor's inputs are removed.
+
+    The imputation and encodings are fitted once and their output cached;
+    the full model and the one-factor-out models then fit concurrently, as
+    separate Spark jobs over the cached inputs.
+    """
+    frame = _labelled(model_frame(carts, customers))
+    prepared = Pipeline(stages=_feature_stages()).fit(frame).transform(frame).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     inputs = ["session_minutes", "cart_value", "items_in_cart", "channel_vec", "device_vec"]
-    full = _deviance(_pipeline(inputs).fit(frame), frame)
-    rows = []
-    for factor, cols in FACTORS.items():
-        rest = [c for c in inputs if c not in cols]
-        rows.append((factor, _deviance(_pipeline(rest).fit(frame), frame) - full))
-    frame.unpersist()
+    variants = [inputs] + [[c for c in inputs if c not in cols] for cols in FACTORS.values()]
+
+    def deviance(chosen: list[str]) -> float:
+        return _deviance(Pipeline(stages=_model_stages(chosen)).fit(prepared), prepared)
+
+    try:
+        with ThreadPoolExecutor(max_workers=min(4, len(variants))) as pool:
+            full, *rest = pool.map(inheritable_thread_target(carts.sparkSession)(deviance), variants)
+    finally:
+        prepared.unpersist()
+    rows = [(factor, d - full) for factor, d in zip(FACTORS, rest)]
     spark = carts.sparkSession
     ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
     return spark.createDataFrame(
