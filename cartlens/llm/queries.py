@@ -3,10 +3,12 @@ SparkSession and the folder, and returns one row for each row it judged."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import sharding, url_filter
+from cartlens.llm import language, packing, sharding, toxicity, url_filter
 from cartlens.sources.tables import read_table
 
 
@@ -40,3 +42,39 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's address may be crawled, and the rule that says so."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def fold(folds: int) -> Column:
+    """A document's fold, from its id alone, so that a held-out fold stays the same."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labelled documents of four
+    folds in five."""
+    docs = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
+    held_out = F.coalesce(fold(5) == 0, F.lit(False))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learned from three folds in four."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(fold(4) == 2, F.lit(False))
+    filters = language.fit_language_filters(docs.where(~held_out))
+    told = language.predict_language(docs.select("doc_id", "text", held_out.alias("held_out")), filters)
+    return told.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as token sequences of 2048 ids with next to no padding."""
+    pieces = packing.pack_texts(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
