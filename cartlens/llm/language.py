@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.words import keys, mix, slices
+from cartlens.session import work_root
 
 POSITIONS = 1 << 18
 PROBES = 3
@@ -89,7 +90,8 @@ def fit_language_filters(texts: DataFrame, text: str = "text", lang: str = "lang
                     yield pa.record_batch({"lang": pa.array([name] * len(gram), pa.string()), "gram": gram, "n": n})
 
     counts = drawn.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts = counts.checkpoint() if texts.sparkSession.sparkContext.getCheckpointDir() else counts
+    work_root(texts.sparkSession)
+    counts = counts.checkpoint()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     shares = counts.join(F.broadcast(totals), "lang").withColumn("share", F.col("n") / F.col("total"))
     most = shares.groupBy("gram").agg(F.collect_list(F.struct("lang", "share")).alias("in"), F.max("share").alias("most"))

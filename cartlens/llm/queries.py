@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import language, packing, sharding, toxicity, url_filter
+from cartlens.llm import contamination, language, lattice_lm, near_duplicates, neighbours, packing, sharding, toxicity, url_filter
 from cartlens.sources.tables import read_table
 
 
@@ -78,3 +78,29 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as token sequences of 2048 ids with next to no padding."""
     pieces = packing.pack_texts(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with how much of it agrees."""
+    found = contamination.find_leaks(read_table(spark, sf_dir, "documents").select("doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_neighbours(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of each whole document under a subword lattice, and
+    under single words, learned from four folds in five."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(fold(5) == 1, F.lit(False))
+    model = lattice_lm.fit_lattice(docs.where(~held_out), tokenizer_file("piece_bpe_32k.model"))
+    scored = lattice_lm.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, sf_dir, "documents"), words=4)
