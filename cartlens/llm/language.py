@@ -26,6 +26,7 @@ PROBES = 3
 SAMPLE_TEXTS = 20_000  # labelled texts, in expectation, that the filters are learned from
 CHARACTERISTIC = 0.2  # a language has an n-gram that is at least this often as frequent in it as in any other
 UNDETERMINED = "und"
+SLICE_BYTES = 1_500_000  # text handled at once: its trigrams take some eighty times as much memory
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def fit_language_filters(texts: DataFrame, text: str = "text", lang: str = "lang
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], SLICE_BYTES):
                 grams, starts = _trigrams(part)
                 names = batch["lang"].slice(at, len(part)).to_pylist()
                 at += len(part)
@@ -128,7 +129,7 @@ def predict_language(texts: DataFrame, filters: LanguageFilters, text: str = "te
         languages, positions, rates = shared.value
         for column in columns:
             names, scores = [], []
-            for part in slices(column) if len(column) else ():
+            for part in slices(column, SLICE_BYTES) if len(column) else ():
                 grams, starts = _trigrams(part)
                 n = np.diff(starts)
                 found = np.zeros((len(part), max(1, len(languages))))
