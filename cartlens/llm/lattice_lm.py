@@ -26,6 +26,7 @@ from cartlens.session import work_root
 COMMON_WORDS = 2_000_000  # bound on the words whose counts every task holds; the others are joined
 LONGEST_PIECE = 16
 SMOOTHING = 0.5
+SLICE_BYTES = 3_000_000  # text scored at once
 BLANK = "▁"  # stands before a word's first letter in the vocabulary
 _FILTER = np.uint64((1 << 20) - 1)
 
@@ -102,7 +103,7 @@ class LatticeModel:
     tokens: int  # training tokens, one end for each text included
     distinct: int  # distinct training tokens, the end included
     texts: int
-    common: Broadcast  # words with at least ``least`` uses, and their counts
+    common: Broadcast  # the frequent words with their counts and lattice scores
     discount: float  # taken off each word's count and left to its segmentations
     lattice: Broadcast  # pieces and their log probabilities
 
@@ -134,7 +135,6 @@ def fit_lattice(texts: DataFrame, vocabulary: str, text: str = "text") -> Lattic
     words, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     least = words // COMMON_WORDS + 1
-    common = counts.where(F.col("n") >= least).toArrow()
     model = spark.sparkContext.broadcast(proto)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,10 +151,17 @@ def fit_lattice(texts: DataFrame, vocabulary: str, text: str = "text") -> Lattic
     for piece, n in counts.mapInArrow(segment, "piece long, n double").groupBy("piece").agg(F.sum("n")).collect():
         used[piece] += n
     pieces = [encoder.id_to_piece(i) for i in range(len(used))]
-    return LatticeModel(counts, words + number, distinct + (number > 0), number,
-                        spark.sparkContext.broadcast((common["word"].to_pylist(), common["n"].to_numpy())),
-                        min(0.9, max(0.1, once / (once + 2 * twice))) if once else SMOOTHING,
-                        spark.sparkContext.broadcast((pieces, np.log(used / used.sum()))))
+    lattice = spark.sparkContext.broadcast((pieces, np.log(used / used.sum())))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = Lattice(*lattice.value)
+        for batch in batches:
+            scores = table.log_probability(batch["word"].to_pylist()) / np.log(10)
+            yield pa.record_batch({"word": batch["word"], "n": batch["n"], "lattice": scores})
+
+    common = counts.where(F.col("n") >= least).mapInArrow(weigh, "word string, n long, lattice double").toArrow().combine_chunks()
+    return LatticeModel(counts, words + number, distinct + (number > 0), number, spark.sparkContext.broadcast(common),
+                        min(0.9, max(0.1, once / (once + 2 * twice))) if once else SMOOTHING, lattice)
 
 
 def score_texts(texts: DataFrame, model: LatticeModel, text: str = "text") -> DataFrame:
@@ -174,15 +181,17 @@ def score_texts(texts: DataFrame, model: LatticeModel, text: str = "text") -> Da
     def measure(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces, log_probs = lattice.value
         table = Lattice(pieces, log_probs)
-        known, uses = pa.array(common.value[0], pa.string()), common.value[1]
+        known, uses, weighed = (common.value[c].combine_chunks() for c in ("word", "n", "lattice"))
+        uses, weighed = uses.to_numpy(), weighed.to_numpy()
         for column in columns:
             parts = []
-            for part in slices(column) if len(column) else ():
+            for part in slices(column, SLICE_BYTES) if len(column) else ():
                 words = split_words(part)
                 row = pc.index_in(words.distinct, known)
                 listed = pc.is_valid(row).to_numpy(zero_copy_only=False)
                 n = np.where(listed, uses[pc.fill_null(row, 0).to_numpy()] if len(uses) else 0, 0)
-                sums = table.log_probability(words.distinct.to_pylist()) / np.log(10)
+                sums = np.where(listed, weighed[pc.fill_null(row, 0).to_numpy()] if len(uses) else 0.0, 0.0)
+                sums[~listed] = table.log_probability(words.distinct.filter(pc.is_null(row)).to_pylist()) / np.log(10)
                 whole = np.where(listed, np.log10(np.maximum(n - discount, 1e-9) / total + left * 10**sums), 0)
                 base = np.where(listed, np.log10((n + 0.5) / unit), 0)
                 # The other words of each text, each once with its number of uses there.
