@@ -183,6 +183,8 @@ revenue_as_of_load_month = over_tables(trends.revenue_as_of_load_month, "carts")
 
 # Segments and tests.
 abandonment_rate_by_session_band = over_tables(segments.abandonment_rate_by_session_band, "carts")
+abandonment_rate_by_session_band_and_device = over_tables(
+    segments.abandonment_rate_by_session_band_and_device, "carts", "customers")
 abandonment_by_device_and_source = over_tables(segments.abandonment_by_device_and_source, "carts", "customers")
 abandonment_by_city = over_tables(segments.abandonment_by_city, "carts", "customers")
 abandonment_by_age_band = over_tables(segments.abandonment_by_age_band, "carts", "customers")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,25 +33,27 @@ def cart_value_quantiles(carts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of cart_value (rank error at most n/accuracy),
     from Spark's mergeable quantile summaries."""
     qs = F.array(*[F.lit(q) for q in VALUE_QUANTILES])
+    none = F.array(*[F.lit(None).cast("double") for _ in VALUE_QUANTILES])  # for a table without values
     values = carts.agg(F.percentile_approx(F.col("cart_value").cast("double"), qs, accuracy).alias("_v"))
     return values.select(
-        F.posexplode(F.arrays_zip(qs.alias("quantile"), F.col("_v").alias("value"))).alias("_i", "_q")
+        F.posexplode(F.arrays_zip(qs.alias("quantile"), F.coalesce("_v", none).alias("value"))).alias("_i", "_q")
     ).select(F.col("_q.quantile").alias("quantile"), F.col("_q.value").alias("cart_value"))
 
 
 def _frequent_in_partition(eps: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = pd.Series(dtype="int64", index=pd.Index([], dtype="int64"))
         rows = 0
         for batch in batches:
-            ids = batch["customer_id"]
-            rows += len(ids)
-            vc = ids.dropna().astype("int64").value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        keep = counts[counts > eps * rows] if counts is not None else pd.Series(dtype="int64")
-        out = pd.DataFrame({"customer_id": keep.index.astype("int64"), "count": keep.values.astype("int64")})
-        total = pd.DataFrame({"customer_id": pd.array([None], dtype="Int64"), "count": [rows]})
-        yield pd.concat([out.astype({"customer_id": "Int64"}), total], ignore_index=True)
+            rows += batch.num_rows
+            # NULLs go before pandas sees the ids: it would turn them into floats.
+            ids = pd.Series(batch["customer_id"].drop_null().to_numpy(zero_copy_only=False), dtype="int64")
+            counts = counts.add(ids.value_counts(), fill_value=0)
+        keep = counts[counts > eps * rows]
+        yield pa.record_batch({
+            "customer_id": pa.array([*keep.index.tolist(), None], pa.int64()),
+            "count": pa.array([*keep.astype("int64").tolist(), rows], pa.int64()),
+        })
 
     return run
 
@@ -65,7 +68,7 @@ def approx_heavy_customers(carts: DataFrame, min_share: float = 0.01, eps: float
     least (min_share - eps) * n keeps every customer at min_share and none
     below min_share - eps; each reported count is within eps * n.
     """
-    per_partition = carts.select("customer_id").mapInPandas(
+    per_partition = carts.select("customer_id").mapInArrow(
         _frequent_in_partition(eps), "customer_id long, count long"
     )
     merged = per_partition.groupBy("customer_id").agg(F.sum("count").alias("approx_carts"))

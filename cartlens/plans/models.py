@@ -112,7 +112,9 @@ def model_frame(carts: DataFrame, customers: DataFrame) -> DataFrame:
         title_word(blank_to_null(F.col("gender"))).alias("gender"),
         F.when(F.col("age").between(16, 110), F.col("age")).cast("double").alias("age"),
     )
-    split = F.when(F.pmod(F.xxhash64("cart_id", "loaded_at", "customer_id"), F.lit(5)) == 0, "test").otherwise("train")
+    # Copies of one cart fall on the same side; rows without a key are told apart by customer and time.
+    unit = F.coalesce(F.col("cart_id"), F.xxhash64("loaded_at", "customer_id"))
+    split = F.when(F.pmod(F.xxhash64(unit), F.lit(5)) == 0, "test").otherwise("train")
     return (
         carts.join(dims, "customer_id", "left")
         .select(

@@ -89,9 +89,12 @@ def revenue_rollup_category_product(carts: DataFrame, products: DataFrame) -> Da
     """Revenue per product, per category and overall, with a level column
     that tells a subtotal from a stored NULL."""
     per = revenue_per_key(carts, "product_id").join(products.select("product_id", "category"), "product_id")
-    rolled = per.rollup("category", "product_id").agg(
-        F.sum("revenue").alias("_revenue"), F.grouping_id().alias("_gid")
-    )
+    per = per.select("category", "product_id", "revenue")
+    # One more row without a product, so that an empty table still has its overall row.
+    none = carts.sparkSession.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in per.schema))
+    rolled = per.withColumn("_real", F.lit(1)).union(none.withColumn("_real", F.lit(None).cast("int"))).rollup("category", "product_id").agg(
+        F.sum("revenue").alias("_revenue"), F.count("_real").alias("_real"), F.grouping_id().alias("_gid")
+    ).where((F.col("_real") > 0) | (F.col("_gid") == 3))
     level = F.when(F.col("_gid") == 0, "product").when(F.col("_gid") == 1, "category").otherwise("all")
     return rolled.select(
         level.alias("level"), "category", "product_id", money(F.col("_revenue")).alias("revenue")

@@ -4,6 +4,8 @@ value outliers, a wide table for ad hoc work and the session histogram."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +64,12 @@ def cart_null_profile(carts: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_rows"),
         F.count("value").alias("distinct_values"),
     )
-    return profile.select("column_name", total.alias("total_rows"), "null_rows", "distinct_values")
+    # Every column has its row, even if the table is empty.
+    listed = carts.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    return listed.join(profile, "column_name", "left").select(
+        "column_name", total.alias("total_rows"), F.coalesce("null_rows", F.lit(0).cast("bigint")).alias("null_rows"),
+        F.coalesce("distinct_values", F.lit(0).cast("bigint")).alias("distinct_values"),
+    )
 
 
 def orphan_carts(carts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -177,13 +184,14 @@ def cart_value_outliers(carts: DataFrame, fence: float = 3.0) -> DataFrame:
     """Cart rows whose value lies beyond ``fence`` interquartile ranges from
     the quartiles, and every negative value, with side 'low' or 'high'."""
     q = exact_quartiles(carts, "cart_value")
-    q1, q3 = q.getItem(0), q.getItem(1)
-    iqr = q3 - q1
-    v = F.col("cart_value").cast("double")
+    # Between cents, quartiles are multiples of a quarter cent: four decimals hold them exactly.
+    q1, q3 = (F.round(q.getItem(i), 4).cast("decimal(22,4)") for i in (0, 1))
+    reach = (q3 - q1) * F.lit(Decimal(str(fence)))
+    v = F.col("cart_value")
     side = (
         F.when(F.col("cart_value") < 0, F.lit("low"))
-        .when(v < q1 - F.lit(fence) * iqr, F.lit("low"))
-        .when(v > q3 + F.lit(fence) * iqr, F.lit("high"))
+        .when(v < q1 - reach, F.lit("low"))
+        .when(v > q3 + reach, F.lit("high"))
     )
     return carts.select("cart_id", "customer_id", "cart_value", side.alias("side")).where(
         F.col("side").isNotNull()

@@ -36,6 +36,16 @@ def abandonment_rate_by_session_band(carts: DataFrame) -> DataFrame:
     )
 
 
+def abandonment_rate_by_session_band_and_device(carts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Abandonment rate per session-length band within each customer device,
+    to see whether the effect of long sessions holds on every device."""
+    edges, labels = SESSION_BANDS
+    banded = carts.withColumn("session_band", band(F.col("session_minutes"), edges, labels))
+    return _customer_rates(banded, customers.select("customer_id", "device"), "device", ["session_band"]).select(
+        "device", "session_band", "total_carts", "abandoned_carts", "abandonment_pct"
+    ).orderBy("device", "session_band")
+
+
 def abandonment_by_device_and_source(carts: DataFrame, customers: DataFrame) -> DataFrame:
     """Abandonment rate per (customer device, stored traffic_source)."""
     return _customer_rates(carts, customers.select("customer_id", "device"), "device", ["traffic_source"]).select(
@@ -79,12 +89,16 @@ def abandonment_by_items_in_cart(carts: DataFrame) -> DataFrame:
 def abandonment_cube_device_source(carts: DataFrame, customers: DataFrame) -> DataFrame:
     """Abandonment rate by device and channel, by each alone, and overall;
     level tells a subtotal from a stored NULL."""
-    joined = _counts_by(carts, ["traffic_source"]).join(customers.select("customer_id", "device"), "customer_id")
-    cubed = joined.cube("device", "traffic_source").agg(
-        F.sum("total_carts").cast("bigint").alias("total_carts"),
+    joined = _counts_by(carts, ["traffic_source"]).join(customers.select("customer_id", "device"), "customer_id").select(
+        "device", "traffic_source", "total_carts", "abandoned_carts", F.lit(1).alias("_real"))
+    # One more row without carts, so that an empty table still has its overall row.
+    none = carts.sparkSession.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in joined.schema))
+    cubed = joined.union(none).cube("device", "traffic_source").agg(
+        F.coalesce(F.sum("total_carts"), F.lit(0)).cast("bigint").alias("total_carts"),
+        F.count("_real").alias("_real"),
         F.sum("abandoned_carts").cast("bigint").alias("abandoned_carts"),
         F.grouping_id().alias("_gid"),
-    )
+    ).where((F.col("_real") > 0) | (F.col("_gid") == 3))
     level = (
         F.when(F.col("_gid") == 0, "device_source").when(F.col("_gid") == 1, "device")
         .when(F.col("_gid") == 2, "source").otherwise("all")
@@ -192,17 +206,22 @@ def abandonment_segment_chi_square(carts: DataFrame, customers: DataFrame) -> Da
     with_totals = cells.withColumn("_row", F.sum("observed").over(by_seg)).withColumn(
         "_col", F.sum("observed").over(by_out)
     )
-    stats = with_totals.groupBy("segmentation").agg(
-        F.sum("observed").alias("n"),
-        F.sum(F.col("observed") * F.col("observed") / (F.col("_row") * F.col("_col"))).alias("_ratio"),
+    # Doubles: the product of two totals of large tables does not fit a bigint.
+    n = F.sum("observed").over(Window.partitionBy("segmentation")).cast("double")
+    expected = with_totals.withColumn("_expected", F.col("_row").cast("double") * F.col("_col").cast("double") / n)
+    stats = expected.groupBy("segmentation").agg(
+        F.sum("observed").cast("bigint").alias("n"),
+        F.sum(F.pow(F.col("observed") - F.col("_expected"), F.lit(2)) / F.col("_expected")).alias("_present"),
+        F.sum("_expected").alias("_covered"),
+        F.count("*").alias("_cells"),
         F.count_distinct(F.struct("segment")).alias("_segments"),
         F.count_distinct("outcome").alias("_outcomes"),
     )
     dof = ((F.col("_segments") - 1) * (F.col("_outcomes") - 1)).cast("bigint")
+    # A combination without carts has no row; it adds what was expected of it.
+    absent = F.when(F.col("_cells") < F.col("_segments") * F.col("_outcomes"), F.col("n") - F.col("_covered")).otherwise(0.0)
     return stats.select(
-        "segmentation", F.col("n").cast("bigint").alias("n"),
-        (F.col("n") * F.col("_ratio") - F.col("n")).alias("chi_square"),
-        dof.alias("degrees_of_freedom"),
+        "segmentation", "n", (F.col("_present") + absent).alias("chi_square"), dof.alias("degrees_of_freedom"),
     ).withColumn(
         "p_value",
         F.when(F.col("degrees_of_freedom") > 0, _upper_tail_udf()(F.col("chi_square"), F.col("degrees_of_freedom"))),

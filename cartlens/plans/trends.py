@@ -43,8 +43,9 @@ def revenue_month_over_month(carts: DataFrame) -> DataFrame:
             F.sequence(month_start(F.min("month")), month_start(F.max("month")), F.expr("INTERVAL 1 MONTH"))
         ).alias("_start")
     ).select(F.substring(F.col("_start").cast("string"), 1, 7).alias("month"))
-    filled = span.join(monthly, "month", "left").withColumn(
-        "_revenue", F.coalesce(F.col("_revenue"), F.lit(0).cast("decimal(28,2)"))
+    # Only a month without a completed cart has revenue 0; one whose carts have no value stays NULL.
+    filled = span.join(monthly.withColumn("_sold", F.lit(True)), "month", "left").withColumn(
+        "_revenue", F.when(F.col("_sold"), F.col("_revenue")).otherwise(F.lit(0).cast("decimal(28,2)"))
     )
     prev = F.lag("_revenue").over(Window.orderBy("month"))
     return (

@@ -19,34 +19,37 @@ from cartlens.ingest.merge import MergeTable, export_ids, merge_export
 from cartlens.schema import SHEET_EXPORTS, align
 
 
-def export_stream(spark: SparkSession, landing_dir: str, exports_per_batch: int = 1) -> DataFrame:
-    """Sheet export lines arriving as Parquet files, one export per file."""
+def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Sheet export lines arriving as Parquet files."""
     return (
         spark.readStream.schema(SHEET_EXPORTS)
-        .option("maxFilesPerTrigger", exports_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
         .parquet(landing_dir)
     )
 
 
-def _merge_batch(table: MergeTable):
+def _merge_batch(table: MergeTable, landing_dir: str):
     def merge_micro_batch(lines: DataFrame, epoch_id: int) -> None:
-        lines = align(lines, SHEET_EXPORTS, "sheet export").persist()
-        try:
-            done = table.committed_loads()
-            for batch_id in export_ids(lines):
-                if str(batch_id) not in done:
-                    merge_export(table, lines.where(F.col("batch_id") == batch_id), batch_id)
-        finally:
-            lines.unpersist()
+        # A micro-batch may hold some files of an export only, so it just names
+        # the exports that arrived; each is read whole from the folder.
+        done = table.committed_loads()
+        landed = align(table.spark.read.schema(SHEET_EXPORTS).parquet(landing_dir), SHEET_EXPORTS, "sheet export")
+        for batch_id in export_ids(lines):
+            if str(batch_id) not in done:
+                merge_export(table, landed.where(F.col("batch_id") == batch_id), batch_id)
 
     return merge_micro_batch
 
 
-def start_stream_merge(stream: DataFrame, table: MergeTable, checkpoint_dir: str,
+def start_stream_merge(stream: DataFrame, table: MergeTable, checkpoint_dir: str, landing_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     """Merge each arriving export into ``table``; the table must already
-    hold its starting rows (see :func:`cartlens.ingest.merge.create_table`)."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_merge_batch(table))
+    hold its starting rows (see :func:`cartlens.ingest.merge.create_table`).
+
+    ``landing_dir`` is the folder that ``stream`` reads. An export may have
+    any number of files, which must all be there when its first one is seen:
+    write it with one Spark job, or move it in when it is complete."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_merge_batch(table, landing_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
