@@ -99,7 +99,7 @@ def _byte(piece: str) -> str:
 
 @dataclass(frozen=True)
 class LatticeModel:
-    counts: DataFrame  # word and its count n in the training texts, every word
+    counts: DataFrame  # every training word with its count n and lattice score
     tokens: int  # training tokens, one end for each text included
     distinct: int  # distinct training tokens, the end included
     texts: int
@@ -159,7 +159,8 @@ def fit_lattice(texts: DataFrame, vocabulary: str, text: str = "text") -> Lattic
             scores = table.log_probability(batch["word"].to_pylist()) / np.log(10)
             yield pa.record_batch({"word": batch["word"], "n": batch["n"], "lattice": scores})
 
-    common = counts.where(F.col("n") >= least).mapInArrow(weigh, "word string, n long, lattice double").toArrow().combine_chunks()
+    counts = counts.mapInArrow(weigh, "word string, n long, lattice double").checkpoint()
+    common = counts.where(F.col("n") >= least).toArrow().combine_chunks()
     return LatticeModel(counts, words + number, distinct + (number > 0), number, spark.sparkContext.broadcast(common),
                         min(0.9, max(0.1, once / (once + 2 * twice))) if once else SMOOTHING, lattice)
 
@@ -177,10 +178,8 @@ def score_texts(texts: DataFrame, model: LatticeModel, text: str = "text") -> Da
     total = max(1, model.tokens)
     left = (discount * (model.distinct - 1) + (model.distinct == 0)) / total or 1 / total
 
-    @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, rare array<struct<word: string, n: long, lattice: double>>")
+    @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, rare array<struct<word: string, n: long>>")
     def measure(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, log_probs = lattice.value
-        table = Lattice(pieces, log_probs)
         known, uses, weighed = (common.value[c].combine_chunks() for c in ("word", "n", "lattice"))
         uses, weighed = uses.to_numpy(), weighed.to_numpy()
         for column in columns:
@@ -191,7 +190,6 @@ def score_texts(texts: DataFrame, model: LatticeModel, text: str = "text") -> Da
                 listed = pc.is_valid(row).to_numpy(zero_copy_only=False)
                 n = np.where(listed, uses[pc.fill_null(row, 0).to_numpy()] if len(uses) else 0, 0)
                 sums = np.where(listed, weighed[pc.fill_null(row, 0).to_numpy()] if len(uses) else 0.0, 0.0)
-                sums[~listed] = table.log_probability(words.distinct.filter(pc.is_null(row)).to_pylist()) / np.log(10)
                 whole = np.where(listed, np.log10(np.maximum(n - discount, 1e-9) / total + left * 10**sums), 0)
                 base = np.where(listed, np.log10((n + 0.5) / unit), 0)
                 # The other words of each text, each once with its number of uses there.
@@ -200,8 +198,7 @@ def score_texts(texts: DataFrame, model: LatticeModel, text: str = "text") -> Da
                 pairs, times = np.unique(owner * len(words.distinct) + words.codes[rare], return_counts=True)
                 where = np.searchsorted(pairs // max(1, len(words.distinct)), np.arange(len(part) + 1))
                 entries = pa.StructArray.from_arrays(
-                    [words.distinct.take(pa.array(pairs % max(1, len(words.distinct)))), pa.array(times.astype(np.int64)),
-                     pa.array(sums[pairs % max(1, len(words.distinct))])], ["word", "n", "lattice"])
+                    [words.distinct.take(pa.array(pairs % max(1, len(words.distinct)))), pa.array(times.astype(np.int64))], ["word", "n"])
                 parts.append(pa.StructArray.from_arrays([
                     pa.array(words.counts + 1),
                     pa.array(per_text(listed[words.codes].astype(np.int64), words.starts) + (ends > 0)),
@@ -215,13 +212,24 @@ def score_texts(texts: DataFrame, model: LatticeModel, text: str = "text") -> Da
     kept = [c for c in texts.columns if c not in new]
     measured = texts.withColumns({"_text": F.monotonically_increasing_id(), "_m": measure(F.col(text))})
     # One row for the text itself and one for each rare word, which carries no other column.
-    itself = F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("lattice")))
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("n")))
     rows = measured.select("_text", F.struct(*(F.col(f"`{c}`") for c in kept), *(F.col(f"_m.{c}") for c in new)).alias("_own"),
                            F.explode(F.concat(itself, "_m.rare")).alias("_word"))
-    rows = rows.select("_text", F.when(F.col("_word.word").isNull(), F.col("_own")).alias("_own"), F.col("_word.n").alias("_times"), "_word.lattice",
+    rows = rows.select("_text", F.when(F.col("_word.word").isNull(), F.col("_own")).alias("_own"), F.col("_word.n").alias("_times"),
                        # No word has white space, so the text's own row meets none and such rows spread over all tasks.
                        F.coalesce("_word.word", F.concat(F.lit("\n"), F.col("_text"))).alias("word"))
+
+    @F.arrow_udf("double")
+    def weigh_unseen(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = Lattice(*lattice.value)
+        for column in columns:
+            coded = column.dictionary_encode()
+            scores = pa.array(table.log_probability(coded.dictionary.to_pylist()) / np.log(10), pa.float64())
+            yield scores.take(coded.indices)
+
     joined = rows.join(model.counts, "word", "left")
+    unseen = F.when(F.col("n").isNull() & (F.col("_times") > 0), F.col("word"))
+    joined = joined.withColumn("lattice", F.coalesce("lattice", weigh_unseen(unseen)))
     subwords = F.col("lattice") + F.lit(float(np.log10(left)))
     marginal = F.when(F.col("n") > 0, F.log10((F.col("n") - discount) / total + F.pow(F.lit(10.0), subwords))).otherwise(subwords)
     gathered = joined.groupBy("_text").agg(
