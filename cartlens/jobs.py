@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.ingest import cells, merge
 from cartlens.ingest.dimensions import load_dimensions
-from cartlens.plans import approx, customers, kpis, models, products, quality, segments, trends, views
+from cartlens.plans import approx, customers, history, kpis, models, products, quality, segments, trends, views
 from cartlens.session import run_folder
 from cartlens.sources.tables import CartTables
 
@@ -173,6 +173,17 @@ def cart_enriched(spark: SparkSession, root: str) -> DataFrame:
     return quality.cart_enriched(t.carts, t.customers, t.products, run_folder(spark, "cart_enriched"))
 
 
+# Cart histories.
+abandoned_cart_recovery = over_tables(history.abandoned_cart_recovery, "carts")
+
+
+def cart_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every state of each cart, with its period of validity, in a new
+    folder under the work root."""
+    t = CartTables(spark, root)
+    return history.cart_version_history(t.carts, t.exports, run_folder(spark, "cart_version_history"))
+
+
 # Calendar trends.
 revenue_running_total_by_month = over_tables(trends.revenue_running_total_by_month, "carts")
 revenue_month_over_month = over_tables(trends.revenue_month_over_month, "carts")

@@ -46,9 +46,11 @@ def share_of_total(df: DataFrame, measure: str, out: str) -> DataFrame:
     """Add ``out`` = 100 * measure / (sum of measure over all rows of df).
 
     NULL when the grand total is 0 or NULL. The total is a scalar subquery
-    over ``df`` itself, which Spark plans once and reuses.
+    over ``df`` itself. It reads every column of ``df``, so that its shuffle is
+    the same as that of the rows and Spark runs it, and the scan below, once.
     """
-    total = df.agg(F.sum(F.col(measure))).scalar()
+    full_rows = F.call_function("count", *[F.col(c) for c in df.columns])
+    total = df.agg(F.struct(F.sum(F.col(measure)).alias("total"), full_rows.alias("rows"))).scalar().getField("total")
     return (
         df.withColumn("_grand_total", total)
         .withColumn(out, pct(F.col(measure), F.col("_grand_total")))

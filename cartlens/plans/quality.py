@@ -80,27 +80,21 @@ def orphan_carts(carts: DataFrame, customers: DataFrame, products: DataFrame) ->
     def per_key(key: str) -> DataFrame:
         return carts.groupBy(key).agg(F.count(F.lit(1)).alias("_carts"), F.sum(revenue).alias("_revenue"))
 
-    def summary(df: DataFrame, reason: str) -> DataFrame:
-        return df.agg(
-            F.lit(reason).alias("reason"),
-            F.coalesce(F.sum("_carts"), F.lit(0)).cast("bigint").alias("carts"),
-            money(F.coalesce(F.sum("_revenue"), F.lit(0))).alias("revenue"),
-        )
-
-    by_customer = per_key("customer_id")
-    by_product = per_key("product_id")
-    parts = [
-        summary(by_customer.where(F.col("customer_id").isNull()), "null_customer"),
-        summary(by_customer.where(F.col("customer_id").isNotNull()).join(
-            customers.select("customer_id"), "customer_id", "left_anti"), "unknown_customer"),
-        summary(by_product.where(F.col("product_id").isNull()), "null_product"),
-        summary(by_product.where(F.col("product_id").isNotNull()).join(
-            products.select("product_id"), "product_id", "left_anti"), "unknown_product"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def lost(key: str, dimension: DataFrame, what: str) -> DataFrame:
+        reason = F.when(F.col(key).isNull(), F.lit(f"null_{what}")).otherwise(F.lit(f"unknown_{what}"))
+        return per_key(key).join(dimension.select(key), key, "left_anti").select(
+            reason.alias("reason"), "_carts", "_revenue")
+
+    found = lost("customer_id", customers, "customer").unionByName(lost("product_id", products, "product"))
+    # Every reason has its row, even if no cart is lost to it.
+    reasons = [("null_customer",), ("unknown_customer",), ("null_product",), ("unknown_product",)]
+    listed = carts.sparkSession.createDataFrame(reasons, "reason string")
+    summed = found.groupBy("reason").agg(F.sum("_carts").alias("_carts"), F.sum("_revenue").alias("_revenue"))
+    return listed.join(summed, "reason", "left").select(
+        "reason",
+        F.coalesce("_carts", F.lit(0)).cast("bigint").alias("carts"),
+        money(F.coalesce("_revenue", F.lit(0))).alias("revenue"),
+    )
 
 
 def duplicate_cart_keys(carts: DataFrame) -> DataFrame:
@@ -219,10 +213,10 @@ def enrich(carts: DataFrame, customers: DataFrame, products: DataFrame) -> DataF
 def cart_enriched(carts: DataFrame, customers: DataFrame, products: DataFrame, out_dir: str) -> DataFrame:
     """Write the wide cart table to ``out_dir`` partitioned by cart month
     (cart_month=yyyy-MM), so month-range reads prune partitions; return it as
-    read back. Each task writes its own rows to their month folders, so no
-    month is gathered into one task."""
+    read back. Rows are rebalanced by month before the write: files follow the
+    size of a month, and adaptive execution splits a large one over tasks."""
     wide = enrich(carts, customers, products).withColumn("cart_month", utc_month(F.col("cart_date")))
-    wide.write.mode("error").option("maxRecordsPerFile", 5_000_000).partitionBy("cart_month").parquet(out_dir)
+    wide.hint("rebalance", F.col("cart_month")).write.mode("error").partitionBy("cart_month").parquet(out_dir)
     return carts.sparkSession.read.parquet(out_dir).select(*ENRICHED_COLUMNS)
 
 

@@ -3,11 +3,13 @@ them by column name."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DataType,
     DecimalType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -87,28 +89,30 @@ def check_columns(df: DataFrame, schema: StructType, what: str = "input") -> Non
         raise SchemaMismatch(f"{what}: missing columns {missing}, unexpected columns {extra}")
 
 
+def _exact_cast(src: Column, given: DataType, field: StructField) -> Column:
+    """``src`` in the field's type; raises on a value that the cast changes."""
+    out = src.cast(field.dataType)
+    if not isinstance(field.dataType, NumericType):
+        return out
+    compared = DecimalType(38, 18) if isinstance(given, StringType) else given
+    changed = src.cast(compared) != out.cast(compared)
+    problem = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), src.cast("string"))
+    return F.when(changed, F.raise_error(problem)).otherwise(out)
+
+
 def align(df: DataFrame, schema: StructType, what: str = "input") -> DataFrame:
     """Select the schema's columns by name, in its order, cast to its types.
 
-    Casts run in ANSI mode, so a value that does not fit raises at execution
-    instead of turning into NULL.
+    A value that does not fit its type, or would lose digits in it, raises at
+    execution.
     """
     check_columns(df, schema, what)
     by_lower = {c.lower(): c for c in df.columns}
     cols = []
     for field in schema.fields:
         src = df[by_lower[field.name.lower()]]
-        if df.schema[by_lower[field.name.lower()]].dataType != field.dataType:
-            src = src.cast(field.dataType)
+        given = df.schema[by_lower[field.name.lower()]].dataType
+        if given != field.dataType:
+            src = _exact_cast(src, given, field)
         cols.append(src.alias(field.name))
     return df.select(*cols)
-
-
-def empty(spark, schema: StructType) -> DataFrame:
-    """An empty frame of the schema."""
-    return spark.createDataFrame([], schema)
-
-
-def cart_columns(df: DataFrame) -> DataFrame:
-    """The ten cart columns of a frame that may carry more."""
-    return df.select(*[F.col(f.name) for f in CARTS.fields])
