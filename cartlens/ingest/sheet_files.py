@@ -29,8 +29,7 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     ``{folder}/batch_id=<id>/exported_at=<time>/``."""
     return (
         spark.read.schema("content string, batch_id bigint, exported_at timestamp")
-        .option("wholetext", True)
-        .text(folder)
+        .text(folder, wholetext=True)
         .select("batch_id", "exported_at", "content")
     )
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from cartlens.ingest.sheet_files import load_report, load_sheet_files
+from cartlens.ingest.sheet_files import load_report, load_sheet_files, read_sheet_files
 from cartlens.plans import history, kpis, quality
 from cartlens.schema import CART_COLUMNS, CARTS, CUSTOMERS, SHEET_EXPORTS, align
 from tests.fixture_tables import frames
@@ -71,6 +71,14 @@ def test_sheet_files_load(spark, tmp_path):
     assert (report[1].rows_read, report[1].rows_staged, report[1].rows_inserted) == (6, 5, 4)
 
 
+def test_sheet_files_are_read_whole(spark, tmp_path):
+    content = csv_text([sheet_row("1", '"Ads\r\nsee call"')])
+    folder = tmp_path / "batch_id=7" / "exported_at=2025-03-01 00%3A00%3A00"
+    folder.mkdir(parents=True)
+    (folder / "sheet.csv").write_bytes(content.encode())
+    assert [tuple(r) for r in read_sheet_files(spark, str(tmp_path)).collect()] == [(7, DAY, content)]
+
+
 @pytest.mark.parametrize("age", [30.9, float("inf")])
 def test_align_refuses_values_that_lose_digits(spark, age):
     given = "customer_id bigint, age double, gender string, city string, device string"
