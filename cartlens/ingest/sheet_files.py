@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.ingest.cells import rejected_cells, typed_lines
+from cartlens.ingest.merge import first_export_wins
 from cartlens.schema import CART_COLUMNS, CARTS
 
 FILE_ROWS = "batch_id bigint, exported_at timestamp, row_number bigint, cells array<string>, refused string"
@@ -94,16 +95,6 @@ def sheet_rows(files: DataFrame) -> DataFrame:
     return files.select("batch_id", "exported_at", "content").repartition("batch_id").mapInPandas(parse, FILE_ROWS)
 
 
-def first_export_wins(lines: DataFrame, carts: DataFrame) -> DataFrame:
-    """Typed lines that an insert-only merge in ascending batch_id adds to
-    ``carts``: those with a NULL key, and those of the first export with a key
-    that ``carts`` lacks, every copy included."""
-    keyed = lines.where(F.col("cart_id").isNotNull())
-    first = keyed.groupBy("cart_id").agg(F.min("batch_id").alias("batch_id"))
-    new = first.join(carts.select("cart_id"), "cart_id", "left_anti")
-    return lines.where(F.col("cart_id").isNull()).unionByName(keyed.join(new, ["cart_id", "batch_id"], "left_semi"))
-
-
 def load_sheet_files(files: DataFrame, carts: DataFrame, out_dir: str) -> DataFrame:
     """``carts`` with the new carts of ``files``, each with its export's time as
     loaded_at, its batch_id and its row_number (NULL for the rows of ``carts``).

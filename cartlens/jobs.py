@@ -9,11 +9,12 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.ingest import cells, merge
 from cartlens.ingest.dimensions import load_dimensions
 from cartlens.plans import approx, customers, history, kpis, models, products, quality, segments, trends, views
-from cartlens.session import run_folder
+from cartlens.session import resumable_folder, run_folder
 from cartlens.sources.tables import CartTables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -68,16 +69,19 @@ cart_staging_snapshot = over_tables(cells.staging_snapshot, "exports")
 cart_sheet_ignored_edits = over_tables(merge.ignored_edits, "carts", "exports")
 
 
+def _merge_table(spark: SparkSession, root: str, job: str, folder: str | None = None) -> merge.MergeTable:
+    folder = folder or run_folder(spark, job)
+    table = merge.MergeTable(spark, folder, name=f"{job}_{os.path.basename(folder)}")
+    return merge.create_table(table, CartTables(spark, root).carts)
+
+
 def _merged(spark: SparkSession, root: str, job: str) -> merge.MergeTable:
-    folder = run_folder(spark, job)
-    table = merge.MergeTable(spark, folder, name=f"{job}_{os.path.basename(folder)[:12]}")
-    tables = CartTables(spark, root)
-    return merge.merge_exports(table, tables.exports, carts=tables.carts)
+    return merge.merge_exports(_merge_table(spark, root, job), CartTables(spark, root).exports)
 
 
 def cart_sheet_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every export, in batch_id order, into a copy of cart_events in a
-    new folder under the work root; the merged cart table."""
+    """Merge every export, in batch_id order, into cart_events; the merged
+    cart table. New rows are written under the work root."""
     return _merged(spark, root, "cart_sheet_merge").table()
 
 
@@ -87,12 +91,28 @@ def cart_sheet_merge_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cart_sheet_merge_restart(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all exports, then run the finished merge again over the same
-    folder: the replay skips every recorded export. The merged table."""
-    tables = CartTables(spark, root)
-    table = _merged(spark, root, "cart_sheet_merge_restart")
-    again = merge.MergeTable(spark, table.root, name=table.name)
-    return merge.merge_exports(again, tables.exports, carts=tables.carts).table()
+    """Merge all exports in a folder that belongs to the given tables, so that
+    the job, stopped and started again, skips what it has recorded. The merged
+    table."""
+    job = "cart_sheet_merge_restart"
+    inputs = [os.path.join(root, f"{name}.parquet") for name in ("cart_events", "cart_sheet_exports")]
+    table = _merge_table(spark, root, job, resumable_folder(spark, job, *inputs))
+    return merge.merge_exports(table, CartTables(spark, root).exports).table()
+
+
+def cart_export_withdrawal(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every export, then take the first one back; the cart table as if
+    that export had never arrived."""
+    exports = CartTables(spark, root).exports
+    table = _merged(spark, root, "cart_export_withdrawal")
+    first = exports.agg(F.min("batch_id")).first()[0]
+    return (table if first is None else merge.withdraw_export(table, exports, first)).table()
+
+
+def merge_table_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every export, then rewrite the merged rows into few files as a new
+    version of the table; that version's rows."""
+    return merge.compact(_merged(spark, root, "merge_table_compaction")).table()
 
 
 def dimension_table_load(spark: SparkSession, root: str) -> DataFrame:
@@ -108,8 +128,7 @@ def kpi_view_registration(spark: SparkSession, root: str) -> DataFrame:
     tables = CartTables(spark, root)
     folder = run_folder(spark, "kpi_views")
     load_dimensions(spark, tables.customers, tables.products, folder).collect()
-    carts = merge.MergeTable(spark, folder, name=f"kpi_carts_{os.path.basename(folder)[:12]}")
-    merge.create_table(carts, tables.carts)
+    carts = _merge_table(spark, root, "kpi_carts", folder)
     names = views.register_views(spark, carts.table(), spark.table("customers"), spark.table("products"))
     return views.view_row_counts(spark, names)
 

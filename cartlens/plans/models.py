@@ -185,7 +185,10 @@ def abandonment_model(carts: DataFrame, customers: DataFrame) -> DataFrame:
     every cart: cart_id, customer_id, abandoned, split, abandon_probability,
     predicted (1 when the probability is at least 0.5)."""
     frame = model_frame(carts, customers).persist(StorageLevel.MEMORY_AND_DISK)
-    model = _pipeline(ALL_INPUTS).fit(_labelled(frame).where(F.col("split") == "train"))
+    try:
+        model = _pipeline(ALL_INPUTS).fit(_labelled(frame).where(F.col("split") == "train"))
+    finally:
+        frame.unpersist()
     prob = F.col("_p")
     return _logistic_probability(model, frame).select(
         "cart_id", "customer_id", "abandoned", "split",
@@ -272,7 +275,10 @@ def customer_segments(carts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=200, tol=1e-9),
     ])
-    model = pipe.fit(scaled)
+    try:
+        model = pipe.fit(scaled)
+    finally:
+        scaled.unpersist()
     x = vector_to_array(F.col("features"))
     # Squared distance to each fitted centre; the segment is the nearest
     # one, ties going to the lower index as in k-means prediction.

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are designed for: AQE re-plans joins and coalesces small
 # shuffle partitions at run time and splits skewed join partitions.
@@ -57,3 +58,15 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the work root for one run of ``job``."""
     return os.path.join(work_root(spark), "cartlens", job, uuid.uuid4().hex)
+
+
+def resumable_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder under the work root for ``job`` over the files in ``inputs``.
+
+    A job that is started again over the same files finds what it left there;
+    changed files give a new folder. Only the files' names, sizes and times
+    are read.
+    """
+    files = spark.read.format("binaryFile").load(list(inputs))
+    mark = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return os.path.join(work_root(spark), "cartlens", job, f"{mark & (2**64 - 1):016x}")

@@ -2,9 +2,8 @@
 folder and is typed and merged exactly as in the batch merge, against the
 table as it stands after all earlier exports.
 
-Stream progress is checkpointed; each micro-batch merges its exports in
-ascending batch_id through the same ledgered step as the batch merge, so a
-micro-batch replayed after a restart skips exports already recorded and no
+Stream progress is checkpointed; each micro-batch merges its exports through
+the same ledgered merge, so a micro-batch replayed after a restart skips exports already recorded and no
 export is inserted twice. No event-time window or watermark is involved, so
 carts with an old cart_date merge like any other.
 """
@@ -15,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlens.ingest.merge import MergeTable, export_ids, merge_export
-from cartlens.schema import SHEET_EXPORTS, align
+from cartlens.ingest.merge import MergeTable, export_ids, merge_exports
+from cartlens.schema import SHEET_EXPORTS
 
 
 def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -33,11 +32,8 @@ def _merge_batch(table: MergeTable, landing_dir: str):
     def merge_micro_batch(lines: DataFrame, epoch_id: int) -> None:
         # A micro-batch may hold some files of an export only, so it just names
         # the exports that arrived; each is read whole from the folder.
-        done = table.committed_loads()
-        landed = align(table.spark.read.schema(SHEET_EXPORTS).parquet(landing_dir), SHEET_EXPORTS, "sheet export")
-        for batch_id in export_ids(lines):
-            if str(batch_id) not in done:
-                merge_export(table, landed.where(F.col("batch_id") == batch_id), batch_id)
+        landed = table.spark.read.schema(SHEET_EXPORTS).parquet(landing_dir)
+        merge_exports(table, landed.where(F.col("batch_id").isin(export_ids(lines))))
 
     return merge_micro_batch
 

@@ -11,6 +11,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens import jobs
 from cartlens.ingest import merge
 from cartlens.ingest.dimensions import load_dimension
 from cartlens.plans import views
@@ -76,18 +77,20 @@ def test_stop_and_restart_equals_one_run(spark, data_root, step):
     tables = CartTables(spark, table_dir(data_root, "sf0.001"))
     once = merge.merge_exports(_table(spark, "once"), tables.exports, carts=tables.carts)
     ids = merge.export_ids(tables.exports)
-    stop_at = ids[len(ids) // 2]
 
     class Stop(Exception):
         pass
 
-    def stopper(s, batch_id):
-        if s == step and batch_id == stop_at:
+    def stopper(s):
+        if s == step:
             raise Stop()
 
     broken = _table(spark, "stop")
+    for batch_id in ids[: len(ids) // 2]:
+        merge.merge_exports(broken, tables.exports.where(F.col("batch_id") == batch_id), carts=tables.carts)
     with pytest.raises(Stop):
-        merge.merge_exports(broken, tables.exports, carts=tables.carts, on_step=stopper)
+        merge.merge_exports(broken, tables.exports, on_step=stopper)
+    assert broken.counts().count() == (len(ids) if step == "recorded" else len(ids) // 2)
     visible = broken.table().count()
     assert visible == broken.counts().agg(F.sum("rows_inserted")).collect()[0][0] + tables.carts.count()
     reopened = merge.MergeTable(spark, broken.root, name=broken.name)
@@ -138,3 +141,71 @@ def test_dimension_load_keeps_old_copy_on_bad_input(spark):
     assert [tuple(r) for r in spark.table(name).collect()] == [(1, 30, "Female", "A", "Mobile")]
     again = load_dimension(spark, good, CUSTOMERS, name, root).collect()
     assert tuple(again[0]) == (name, 1, 1, 0)
+
+
+def test_views_show_a_dimension_loaded_after_them(spark):
+    root = tempfile.mkdtemp(prefix="dims-")
+    name = f"dim_{uuid.uuid4().hex[:8]}"
+    rows = [(1, 30, "Female", "A", "Mobile"), (2, 40, "Male", "B", "Desktop")]
+    load_dimension(spark, spark.createDataFrame(rows[:1], CUSTOMERS), CUSTOMERS, name, root)
+    spark.table(name).groupBy("device").count().createOrReplaceTempView(f"{name}_devices")
+    assert spark.table(f"{name}_devices").count() == 1
+    load_dimension(spark, spark.createDataFrame(rows, CUSTOMERS), CUSTOMERS, name, root)
+    assert spark.table(f"{name}_devices").count() == 2
+    load_dimension(spark, spark.createDataFrame([], CUSTOMERS), CUSTOMERS, name, root)
+    assert spark.table(f"{name}_devices").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_withdrawal_equals_a_merge_without_the_export(spark, data_root, folder):
+    tables = CartTables(spark, table_dir(data_root, folder))
+    first, *others = merge.export_ids(tables.exports)
+    table = merge.merge_exports(_table(spark, "back"), tables.exports, carts=tables.carts)
+    merge.withdraw_export(table, tables.exports, first)
+    merge.withdraw_export(table, tables.exports, first)
+    merge.merge_exports(table, tables.exports)
+    without = merge.merge_exports(_table(spark, "less"), tables.exports.where(F.col("batch_id").isin(others)), carts=tables.carts)
+    ok, why = rows_equal(table.table().collect(), without.table().collect())
+    assert ok, why
+    assert {r.batch_id for r in table.counts().collect()} == set(others)
+
+
+def test_compaction_keeps_the_rows_in_fewer_files(spark, data_root):
+    tables = CartTables(spark, table_dir(data_root, "sf0.001"))
+    first, *others = merge.export_ids(tables.exports)
+    table = merge.merge_exports(_table(spark, "pack"), tables.exports.where(F.col("batch_id") == first), carts=tables.carts)
+    merge.merge_exports(table, tables.exports.where(F.col("batch_id").isin(others[:-1])))
+    merge.withdraw_export(table, tables.exports, first)
+
+    def files():
+        rows = spark.table(f"{table.name}_rows").select("attempt_id", "_metadata.file_path")
+        return rows.join(table.ledger(), "attempt_id", "left_semi").select("file_path").distinct().count()
+
+    class Stop(Exception):
+        pass
+
+    def stop(step):
+        raise Stop()
+
+    rows, counts, scattered = table.table().collect(), table.counts().collect(), files()
+    with pytest.raises(Stop):
+        merge.compact(table, on_step=stop)
+    assert files() == scattered
+    for _ in range(2):
+        merge.compact(table)
+        assert files() < scattered
+        ok, why = rows_equal(table.table().collect(), rows)
+        assert ok, why
+        assert sorted(table.counts().collect()) == sorted(counts)
+    merge.merge_exports(table, tables.exports)
+    assert {r.batch_id for r in table.counts().collect()} == set(others)
+
+
+def test_a_restarted_job_finds_its_folder(spark, data_root):
+    folder = table_dir(data_root, "sf0.001")
+    once = jobs.cart_sheet_merge_restart(spark, folder)
+    files = set(once.inputFiles())
+    again = jobs.cart_sheet_merge_restart(spark, folder)
+    assert set(again.inputFiles()) == files
+    ok, why = rows_equal(again.collect(), jobs.cart_sheet_merge(spark, folder).collect())
+    assert ok, why
