@@ -165,10 +165,14 @@ def fit_lattice(texts: DataFrame, vocabulary: str, text: str = "text") -> Lattic
                         min(0.9, max(0.1, once / (once + 2 * twice))) if once else SMOOTHING, lattice)
 
 
-def score_texts(texts: DataFrame, model: LatticeModel, text: str = "text") -> DataFrame:
+def score_texts(texts: DataFrame, model: LatticeModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``texts`` with n_tokens, n_known (tokens seen in training), base_score
     and score, both log10 probabilities of the whole text and its end.
 
+    ``keep`` names the columns that stay beside them, by default all. They go
+    through a shuffle with the scores, so leave long texts out where only the
+    scores are wanted.
+
     The base score is that of single words with smoothed counts. A NULL or
     empty text has one token, its end.
     """
@@ -209,7 +213,7 @@ def score_texts(texts: DataFrame, model: LatticeModel, text: str = "text") -> Da
             yield pa.concat_arrays(parts)
 
     new = ["n_tokens", "n_known", "base_score", "score"]
-    kept = [c for c in texts.columns if c not in new]
+    kept = [c for c in (texts.columns if keep is None else keep) if c not in new]
     measured = texts.withColumns({"_text": F.monotonically_increasing_id(), "_m": measure(F.col(text))})
     # One row for the text itself and one for each rare word, which carries no other column.
     itself = F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("n")))

@@ -97,7 +97,7 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     held_out = F.coalesce(fold(5) == 1, F.lit(False))
     model = lattice_lm.fit_lattice(docs.where(~held_out), tokenizer_file("piece_bpe_32k.model"))
-    scored = lattice_lm.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    scored = lattice_lm.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), model, keep=["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
