@@ -36,7 +36,14 @@ class Lattice:
 
     def __init__(self, pieces: list[str], log_probs: np.ndarray):
         chars = {p: lp for p, lp in zip(pieces, log_probs) if len(p) <= LONGEST_PIECE and not _byte(p)}
-        hashes = np.array([self._hash(np.frombuffer(p.encode("utf-32-le"), np.uint32))[len(p) - 1][0] for p in chars], np.uint64)
+        lengths = np.array([len(p) for p in chars])
+        first = np.cumsum(lengths) - lengths
+        runs = self._hash(np.frombuffer("".join(chars).encode("utf-32-le"), np.uint32))
+        hashes = np.zeros(len(chars), np.uint64)
+        self.begun = np.zeros(int(_FILTER) + 1, bool)  # beginnings of longer pieces
+        for n, run in enumerate(runs, start=1):
+            hashes[lengths == n] = run[first[lengths == n]]
+            self.begun[run[first[lengths > n]] & _FILTER] = True
         order = np.argsort(hashes)
         self.hashes, self.scores = hashes[order], np.array(list(chars.values()))[order]
         self.present = np.zeros(int(_FILTER) + 1, bool)
@@ -61,36 +68,45 @@ class Lattice:
         """Natural log of each word's probability, its leading blank included."""
         if not words:
             return np.zeros(0)
-        order = np.argsort([-len(w) for w in words], kind="stable")
-        text = "".join(BLANK + words[i] for i in order)
-        lengths = np.array([len(words[i]) + 1 for i in order])
+        lengths = np.array([len(w) + 1 for w in words])
         first = np.cumsum(lengths) - lengths
-        chars = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        arcs = []
-        for n, run in enumerate(self._hash(chars)):
-            arc = np.full(len(chars), -np.inf)
-            at = np.flatnonzero(self.present[run & _FILTER])
-            row = np.minimum(np.searchsorted(self.hashes, run[at]), len(self.hashes) - 1)
-            same = self.hashes[row] == run[at]
-            arc[at[same]] = self.scores[row[same]]
-            arcs.append(np.logaddexp(arc, self._spelled(chars)) if n == 0 else arc)
-        # Longest words come first, so those that reach letter t are always the first few.
-        total = np.full((LONGEST_PIECE + 1, len(words)), -np.inf)
-        total[0] = 0
-        out = np.zeros(len(words))
-        for t in range(1, int(lengths[0]) + 1):
-            live = int(np.searchsorted(-lengths, -t, "right"))
-            now = np.full(live, -np.inf)
-            for n in range(1, min(t, LONGEST_PIECE) + 1):
-                arc = arcs[n - 1][first[:live] + t - n]
-                used = np.flatnonzero(arc > -np.inf)
-                now[used] = np.logaddexp(now[used], total[(t - n) % len(total), used] + arc[used])
-            total[t % len(total), :live] = now
-            done = lengths[:live] == t
-            out[:live][done] = now[done]
-        result = np.empty(len(words))
-        result[order] = out
-        return result
+        chars = np.frombuffer("".join(BLANK + w for w in words).encode("utf-32-le", "replace"), np.uint32)
+        word = np.repeat(np.arange(len(words)), lengths)
+        end = np.repeat(first + lengths, lengths)
+
+        # Every piece in the text, as its first letter, its length and its score.
+        start, run, arcs = np.arange(len(chars)), np.zeros(len(chars), np.uint64), []
+        for n, key in enumerate(keys(LONGEST_PIECE, seed=4)):
+            run = run + (chars[start + n].astype(np.uint64) + np.uint64(1)) * (key | np.uint64(1))
+            hashed = mix(run)
+            at = np.flatnonzero(self.present[hashed & _FILTER])
+            row = np.minimum(np.searchsorted(self.hashes, hashed[at]), len(self.hashes) - 1)
+            same = self.hashes[row] == hashed[at]
+            at, score = at[same], self.scores[row[same]]
+            if n == 0:  # any letter may be written as its bytes
+                spelled = self._spelled(chars)
+                spelled[at] = np.logaddexp(spelled[at], score)
+                at, score = start, spelled
+            arcs.append((start[at], np.full(len(at), n + 1), score))
+            longer = self.begun[hashed & _FILTER] & (start + n + 1 < end[start])
+            start, run = start[longer], run[longer]
+        start, size, score = (np.concatenate(parts) for parts in zip(*arcs))
+
+        # Forward recursion, one letter further in all words at a time. A word of
+        # n letters has n + 1 places in ``total``, the first for its beginning.
+        reached = start + size - first[word[start]]
+        order = np.lexsort((start + size, reached))
+        source, score = (start + word[start])[order], score[order]
+        target = source + size[order]
+        steps = np.searchsorted(reached[order], np.arange(1, lengths.max() + 2))
+        total = np.zeros(len(chars) + len(words))
+        for a, b in zip(steps[:-1], steps[1:]):
+            paths, to = total[source[a:b]] + score[a:b], target[a:b]
+            new = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]]))
+            top = np.maximum.reduceat(paths, new)
+            shares = np.exp(paths - np.repeat(top, np.diff(np.append(new, b - a))))
+            total[to[new]] = top + np.log(np.add.reduceat(shares, new))
+        return total[first + lengths + np.arange(len(words))]
 
 
 def _byte(piece: str) -> str:
