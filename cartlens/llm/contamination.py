@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.words import keys, mix, slices, split_letters, word_hashes
 
-MASKS = ("11011001", "10110101", "11100101", "10011011")
-LEAST_WORDS = 13  # words in common that make a leak, or LEAST_SHARE of a shorter item
-LEAST_SHARE = 0.8
+# Together these find an item of 8 to 30 words wherever a fifth of its words was changed.
+MASKS = ("11011001", "10110101", "11100101", "10011011", "11000111", "01111100")
+LEAST_SHARE = 0.8  # of an item's words in common make a leak, wherever the others stand
+LEAST_WORDS = 13  # words in common that make one too, if they stand closely together
 BLOCK_BYTES = 20_000_000  # benchmark text looked for at once; a larger benchmark takes more passes
 LEAK = "array<struct<item_id: {}, first_word: long, words: long, matched: long, item_words: long>>"
 _FILTER = np.uint64((1 << 22) - 1)
@@ -71,12 +72,17 @@ class BenchmarkIndex:
         return np.unique(np.concatenate(found), axis=0)
 
     def overlap(self, text: np.ndarray, item: int, shift: int) -> tuple[int, int, int]:
-        """First word in the text, length and matching words of the stretch
-        where the item's words, laid ``shift`` words into the text, agree best.
-        A changed word weighs four equal ones."""
+        """First word in the text, length and matching words of what the text
+        has of the item, whose words are laid ``shift`` words into the text:
+        all from the first to the last equal word if ``LEAST_SHARE`` of the
+        item agrees, or else the stretch that agrees best. There a changed
+        word weighs four equal ones."""
         own = self.hashes[self.starts[item] : self.starts[item + 1]]
         first, last = max(0, shift), min(len(text), shift + len(own))
         same = text[first:last] == own[first - shift : last - shift]
+        equal = np.flatnonzero(same)
+        if len(equal) and len(equal) >= LEAST_SHARE * len(own):
+            return int(first + equal[0]), int(equal[-1] - equal[0]) + 1, len(equal)
         gain = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
         drop = gain - np.minimum.accumulate(gain)
         end = int(drop.argmax())

@@ -4,11 +4,13 @@ accuracy, over small rows that the tests build."""
 from __future__ import annotations
 
 import collections
+import itertools
 import math
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,6 +207,22 @@ def test_leaks_with_changed_words(spark, odd_texts):
     assert contamination.find_leaks(texts, empty(benchmark)).where("size(leaks) = 0").count() == 12
 
 
+@pytest.mark.parametrize("n", [8, 10, 15, 16, 17, 18, 20, 24, 30])
+def test_short_items_with_words_changed_at_any_place(n):
+    item, around, pick = [f"item{i}" for i in range(n)], [f"around{i}" for i in range(20)], random.Random(n)
+    every = list(itertools.combinations(range(n), n // 5))
+    places = pick.sample(every, min(len(every), 1000))
+
+    def texts(places: list[tuple[int, ...]]) -> pa.Array:
+        return pa.array([" ".join(around + ["changed" if i in own else w for i, w in enumerate(item)] + around) for own in places])
+
+    index = contamination.BenchmarkIndex(pa.array([" ".join(item)]))
+    for own, leaks in zip(places, index.leaks(texts(places))):
+        kept = [i for i in range(n) if i not in own]
+        assert leaks == [(0, 20 + kept[0], kept[-1] - kept[0] + 1, len(kept), n)], own
+    assert not any(index.leaks(texts([tuple(range(0, n, 3))])))  # a third of the words
+
+
 # Packing
 
 def test_ids_and_sequences(spark, odd_texts):
