@@ -3,7 +3,8 @@
 The lexicon is a trie. Levenshtein automata of all its terms are followed
 through it together, one letter of a word at a time, so misspelled terms are
 found and most other words are given up after two or three letters. Around
-each hit a window of text tells whether the term is quoted or used.
+each hit a window of text tells whether the term is quoted or used. Quoted
+uses don't speak against a term either when the lexicon is learned.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.words import Words, mix, per_text, slices, split_letters, word_hashes
@@ -25,7 +27,9 @@ LEAST_PRECISION = 0.8
 LEAST_EVIDENCE = 3.0  # natural log of how much rarer than chance a term's use must be, over all words tried
 FUZZY_LENGTH = 5  # shorter terms must be spelled right
 WINDOW = 40  # letters on either side that can show a quotation
-_CUES = re.compile(r"\b(said|says|wrote|writes|called|calls|quote[sd]?|the (?:word|term|phrase))\b[^.!?\n]*$")
+_CUE = r"\b(?:said|says|wrote|writes|called|calls|quote[sd]?|the (?:word|term|phrase))\b"
+_CUES, _WORD = re.compile(_CUE + r"[^.!?\n]*$"), re.compile(r"[^\W_]+")
+_SIGN = re.compile(rf"[\"“„«‘]|{_CUE}")  # what every quotation has before it
 _OPEN, _CLOSE = re.compile(r"[\"“„«‘][^\"“”„«»\n]*$"), re.compile(r"^[^\"“”„«»\n]*[\"”“»’]")
 
 
@@ -101,6 +105,20 @@ def _quoted(text: str, start: int, end: int) -> bool:
     return bool(_OPEN.search(before) and _CLOSE.search(after) or _CUES.search(before))
 
 
+def _split_quotes(text: str) -> tuple[str, str]:
+    """The text without its quoted words, and the quoted words."""
+    rest, quoted, at = [], [], 0
+    for sign in _SIGN.finditer(text):
+        for word in _WORD.finditer(text, max(at, sign.end())):
+            if word.start() > sign.start() + WINDOW:
+                break
+            if _quoted(text, *word.span()):
+                rest.append(text[at : word.start()])
+                quoted.append(word[0])
+                at = word.end()
+    return "".join([*rest, text[at:]]), " ".join(quoted)
+
+
 def _features(texts: pa.Array, automaton: MisspellingAutomaton) -> np.ndarray:
     """One row for each text: the model's inputs, the constant first."""
     words = split_letters(texts)
@@ -128,7 +146,8 @@ def _features(texts: pa.Array, automaton: MisspellingAutomaton) -> np.ndarray:
 def _contexts(words: Words) -> np.ndarray:
     """A number for each word's pair of neighbours within the text."""
     hashes = word_hashes(words.distinct)[words.codes]
-    before, after = np.concatenate([[0], hashes[:-1]]).astype(np.uint64), np.concatenate([hashes[1:], [0]]).astype(np.uint64)
+    before, after = np.zeros_like(hashes), np.zeros_like(hashes)
+    before[1:], after[:-1] = hashes[:-1], hashes[1:]
     before[words.starts[:-1][words.counts > 0]] = 0
     after[words.starts[1:][words.counts > 0] - 1] = 0
     return mix(before * np.uint64(3) + after).view(np.int64)
@@ -144,6 +163,29 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
+def _lexicon(by_word: DataFrame) -> list[str]:
+    """The words that toxic texts use and clean ones don't.
+
+    by_word: for each word its uses in toxic and in clean texts, ``used`` and
+    ``clean`` without and ``all_used`` and ``all_clean`` with the quoted ones.
+    """
+    total = by_word.agg(F.count("*").alias("words"), *(F.sum(c).alias(c) for c in by_word.columns[1:])).first()
+    if not total.all_used:
+        return []
+
+    def share(used: str, clean: str) -> Column:
+        return F.col(used) / F.greatest(F.col(used) + F.col(clean), F.lit(1))
+
+    def telling(used: str, clean: str) -> Column:
+        chance, own = max(total[used], 1) / (total[used] + total[clean] + 1), share(used, clean)
+        surprise = F.col(used) * F.log(own / chance) + F.when(own < 1, F.col(clean) * F.log((1 - own) / (1 - chance))).otherwise(0)
+        return (F.col(used) > 0) & (own >= LEAST_PRECISION) & (surprise >= float(np.log(total.words)) + LEAST_EVIDENCE)
+
+    # A term may be one that clean texts only quote, or one that toxic texts mostly quote.
+    found = by_word.where((telling("used", "clean") | telling("all_used", "all_clean")) & (F.length("word") > 2))
+    return [r[0] for r in found.orderBy(F.desc("all_used"), "word").limit(MAX_TERMS).select("word").collect()]
+
+
 def fit_toxicity(texts: DataFrame, text: str = "text", toxic: str = "toxic", sample: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Learn terms and weights from labelled ``texts`` (``toxic``: 1 or 0).
 
@@ -159,29 +201,32 @@ def fit_toxicity(texts: DataFrame, text: str = "text", toxic: str = "toxic", sam
         for batch in batches:
             at = 0
             for part in slices(batch["text"]):
-                label = batch["toxic"].slice(at, len(part)).to_numpy(zero_copy_only=False)
+                toxic = batch["toxic"].slice(at, len(part)).to_numpy(zero_copy_only=False) > 0
                 at += len(part)
-                words = split_letters(part)
-                bad = np.repeat(label, words.counts) > 0
-                clean = np.bincount(words.codes[~bad], minlength=len(words.distinct))
-                pairs = np.unique(np.stack([words.codes[bad].astype(np.int64), _contexts(words)[bad]]), axis=1)
-                own = np.flatnonzero(clean)
-                yield pa.record_batch({
-                    "word": pa.concat_arrays([words.distinct.take(pa.array(pairs[0])), words.distinct.take(pa.array(own))]),
-                    "context": np.concatenate([pairs[1], np.zeros(len(own), np.int64)]),
-                    "clean": np.concatenate([np.zeros(pairs.shape[1], np.int64), clean[own]]),
-                })
-
-    seen = drawn.mapInArrow(count, "word string, context long, clean long").groupBy("word", "context").agg(F.sum("clean").alias("clean"))
-    # A term's uses count by neighbourhood, so copies of one text count once.
-    by_word = seen.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum((F.col("clean") == 0).cast("long")).alias("used"))
-    words, used, clean = by_word.agg(F.count("*"), F.sum("used"), F.sum("clean")).first()
-    if not used:
-        return ToxicityModel()
-    chance, share = used / (used + (clean or 0) + 1), F.col("used") / (F.col("used") + F.col("clean"))
-    surprise = F.col("used") * F.log(share / chance) + F.when(share < 1, F.col("clean") * F.log((1 - share) / (1 - chance))).otherwise(0)
-    telling = (share >= LEAST_PRECISION) & (surprise >= float(np.log(words)) + LEAST_EVIDENCE) & (F.length("word") > 2)
-    terms = [r[0] for r in by_word.where("used > 0").where(telling).orderBy(F.desc("used"), "word").limit(MAX_TERMS).select("word").collect()]
+                part = pc.utf8_lower(part)
+                signs = np.flatnonzero(pc.match_substring_regex(part, _SIGN.pattern).to_numpy(zero_copy_only=False))
+                split = [_split_quotes(part[int(i)].as_py()) for i in signs]
+                texts = part.to_pylist()
+                for i, (rest, _) in zip(signs, split):
+                    texts[i] = rest
+                for quoted, own, label in ((False, texts, toxic), (True, [q for _, q in split], toxic[signs])):
+                    words = split_letters(pa.array(own, pa.string()))
+                    context = _contexts(words)
+                    bad = np.repeat(label, words.counts)
+                    use = mix(words.codes.astype(np.uint64) * np.uint64(2) + bad + np.uint64(1)) + context.view(np.uint64)
+                    first = np.unique(use, return_index=True)[1]
+                    yield pa.record_batch({"word": words.distinct.take(pa.array(words.codes[first])), "context": context[first],
+                                           "toxic": pa.array(bad[first]), "quoted": pa.array(np.full(len(first), quoted))})
+
+    # Uses count by neighbourhood, so copies of one text count once.
+    seen = drawn.mapInArrow(count, "word string, context long, toxic boolean, quoted boolean").distinct()
+    by_word = seen.groupBy("word").agg(
+        F.count_if(F.col("toxic") & ~F.col("quoted")).alias("used"), F.count_if(~F.col("toxic") & ~F.col("quoted")).alias("clean"),
+        F.count_if("toxic").alias("all_used"), F.count_if(~F.col("toxic")).alias("all_clean")).persist()
+    try:
+        terms = _lexicon(by_word)
+    finally:
+        by_word.unpersist()
     if not terms:
         return ToxicityModel()
 

@@ -157,6 +157,22 @@ def test_held_out_toxicity(spark, odd_texts):
     assert toxicity.fit_toxicity(empty(texts)).terms == []
 
 
+def test_terms_that_clean_texts_quote_stay_terms(spark):
+    # Insults and quotations are made up for the test.
+    def text(i: int, *put: str) -> str:
+        words = made_up_words(30, i)
+        for at, own in zip(random.Random(i).sample(range(30), len(put)), put):
+            words[at] = own
+        return " ".join(words)
+
+    rows = [(text(i, "moron", "trash"), 1) for i in range(100)] + [(text(i), 0) for i in range(100, 500)]
+    rows += [(text(i, '"moron"'), 0) for i in range(500, 600)] + [(text(600, "trash"), 0)] * 100
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert set(model.terms) == {"moron", "trash"}
+    new = spark.createDataFrame([(text(i, *put), toxic) for i in range(700, 720) for put, toxic in ((("moron", "moron"), 1), (('"moron"',), 0))], "text string, toxic int")
+    assert toxicity.score_toxicity(new, model).where("(toxicity >= 0.5) = (toxic = 1)").count() == 40
+
+
 # Likelihood
 
 def test_lattice_sums_all_segmentations():
