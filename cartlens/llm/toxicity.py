@@ -26,6 +26,7 @@ MAX_TERMS = 20_000
 LEAST_PRECISION = 0.8
 LEAST_EVIDENCE = 3.0  # natural log of how much rarer than chance a term's use must be, over all words tried
 FUZZY_LENGTH = 5  # shorter terms must be spelled right
+MISSPELLED = 0.8  # of a use of the term is what a misspelled use counts
 WINDOW = 40  # letters on either side that can show a quotation
 _CUE = r"\b(?:said|says|wrote|writes|called|calls|quote[sd]?|the (?:word|term|phrase))\b"
 _CUES, _WORD = re.compile(_CUE + r"[^.!?\n]*$"), re.compile(r"[^\W_]+")
@@ -97,7 +98,8 @@ class MisspellingAutomaton:
 @dataclass(frozen=True)
 class ToxicityModel:
     terms: list[str] = field(default_factory=list)
-    weights: tuple[float, ...] = (-3.0, 0.0, 0.0, 0.0, 0.0)  # base, any term used, any misspelled, any quoted, terms used
+    ordinary: frozenset[str] = frozenset()  # words of clean texts that look like misspelled terms
+    weights: tuple[float, ...] = (-3.0, 0.0, 0.0, 0.0)  # base, any term used, any quoted, terms used
 
 
 def _quoted(text: str, start: int, end: int) -> bool:
@@ -119,12 +121,15 @@ def _split_quotes(text: str) -> tuple[str, str]:
     return "".join([*rest, text[at:]]), " ".join(quoted)
 
 
-def _features(texts: pa.Array, automaton: MisspellingAutomaton) -> np.ndarray:
+def _features(texts: pa.Array, automaton: MisspellingAutomaton, ordinary: frozenset[str]) -> np.ndarray:
     """One row for each text: the model's inputs, the constant first."""
     words = split_letters(texts)
     spelled = words.distinct.to_pylist()
     kinds = np.fromiter(map(automaton.kind, spelled), np.int64, len(spelled))
-    out = np.zeros((len(texts), 5))
+    for code in np.flatnonzero(kinds == 2):
+        if spelled[code] in ordinary:
+            kinds[code] = 0
+    out = np.zeros((len(texts), 4))
     out[:, 0] = 1
     hit = kinds[words.codes]
     for i in np.flatnonzero(per_text(hit > 0, words.starts)):
@@ -139,7 +144,7 @@ def _features(texts: pa.Array, automaton: MisspellingAutomaton) -> np.ndarray:
                     used += 1
                 else:
                     fuzzy += 1
-        out[i, 1:] = used > 0, fuzzy > 0, quoted > 0, np.log1p(used)
+        out[i, 1:] = 1 if used else MISSPELLED * (fuzzy > 0), quoted > 0, np.log1p(used + MISSPELLED * fuzzy)
     return out
 
 
@@ -163,15 +168,15 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
-def _lexicon(by_word: DataFrame) -> list[str]:
-    """The words that toxic texts use and clean ones don't.
+def _lexicon(by_word: DataFrame) -> tuple[list[str], frozenset[str]]:
+    """The terms, and the words of clean texts that are one edit from a term.
 
     by_word: for each word its uses in toxic and in clean texts, ``used`` and
     ``clean`` without and ``all_used`` and ``all_clean`` with the quoted ones.
     """
     total = by_word.agg(F.count("*").alias("words"), *(F.sum(c).alias(c) for c in by_word.columns[1:])).first()
     if not total.all_used:
-        return []
+        return [], frozenset()
 
     def share(used: str, clean: str) -> Column:
         return F.col(used) / F.greatest(F.col(used) + F.col(clean), F.lit(1))
@@ -183,7 +188,15 @@ def _lexicon(by_word: DataFrame) -> list[str]:
 
     # A term may be one that clean texts only quote, or one that toxic texts mostly quote.
     found = by_word.where((telling("used", "clean") | telling("all_used", "all_clean")) & (F.length("word") > 2))
-    return [r[0] for r in found.orderBy(F.desc("all_used"), "word").limit(MAX_TERMS).select("word").collect()]
+    terms = [r[0] for r in found.orderBy(F.desc("all_used"), "word").limit(MAX_TERMS).select("word").collect()]
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = MisspellingAutomaton(terms)
+        for batch in batches:
+            yield batch.filter(pa.array([automaton.kind(w) == 2 for w in batch["word"].to_pylist()], pa.bool_()))
+
+    clean = by_word.where((F.col("clean") > 0) & (share("used", "clean") < LEAST_PRECISION)).select("word")
+    return terms, frozenset(r[0] for r in clean.mapInArrow(alike, "word string").collect()) if terms else frozenset()
 
 
 def fit_toxicity(texts: DataFrame, text: str = "text", toxic: str = "toxic", sample: int = SAMPLE_TEXTS) -> ToxicityModel:
@@ -224,7 +237,7 @@ def fit_toxicity(texts: DataFrame, text: str = "text", toxic: str = "toxic", sam
         F.count_if(F.col("toxic") & ~F.col("quoted")).alias("used"), F.count_if(~F.col("toxic") & ~F.col("quoted")).alias("clean"),
         F.count_if("toxic").alias("all_used"), F.count_if(~F.col("toxic")).alias("all_clean")).persist()
     try:
-        terms = _lexicon(by_word)
+        terms, ordinary = _lexicon(by_word)
     finally:
         by_word.unpersist()
     if not terms:
@@ -233,14 +246,14 @@ def fit_toxicity(texts: DataFrame, text: str = "text", toxic: str = "toxic", sam
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = MisspellingAutomaton(terms)
         for batch in batches:
-            parts = [_features(part, automaton) for part in slices(batch["text"])] if len(batch) else [np.zeros((0, 5))]
+            parts = [_features(part, automaton, ordinary) for part in slices(batch["text"])] if len(batch) else [np.zeros((0, 4))]
             yield pa.record_batch({**{f"x{i}": c for i, c in enumerate(np.concatenate(parts).T)}, "y": batch["toxic"]})
 
     # Texts with the same inputs and label are counted together: few rows.
-    inputs = [f"x{i}" for i in range(5)]
+    inputs = [f"x{i}" for i in range(4)]
     table = drawn.mapInArrow(measure, ", ".join(f"{c} double" for c in inputs) + ", y long").groupBy(*inputs, "y").count().toArrow().to_pandas()
     repeated = table.loc[table.index.repeat(table["count"])]
-    return ToxicityModel(terms, tuple(_logistic(repeated[inputs].to_numpy(), (repeated["y"] > 0).to_numpy())))
+    return ToxicityModel(terms, ordinary, tuple(_logistic(repeated[inputs].to_numpy(), (repeated["y"] > 0).to_numpy())))
 
 
 def score_toxicity(texts: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -252,7 +265,7 @@ def score_toxicity(texts: DataFrame, model: ToxicityModel, text: str = "text") -
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = MisspellingAutomaton(shared.value.terms)
         for column in columns:
-            parts = [_features(part, automaton) @ np.array(shared.value.weights) for part in slices(column)] if len(column) else [np.zeros(0)]
+            parts = [_features(part, automaton, shared.value.ordinary) @ np.array(shared.value.weights) for part in slices(column)] if len(column) else [np.zeros(0)]
             yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(parts), -30, 30))))
 
     return texts.withColumn("toxicity", score(F.col(text)))

@@ -173,6 +173,21 @@ def test_terms_that_clean_texts_quote_stay_terms(spark):
     assert toxicity.score_toxicity(new, model).where("(toxicity >= 0.5) = (toxic = 1)").count() == 40
 
 
+def test_misspelled_insults_are_toxic(spark):
+    # Insults and their misspellings are made up for the test. No text to learn from has a misspelled one.
+    def text(i: int, put: list[str]) -> str:
+        words = made_up_words(30, i)
+        for own in put:
+            words[random.Random(f"{i}{own}").randrange(30)] = own
+        return " ".join(words)
+
+    rows = [(text(i, ["moron", "trash", "idiot"][: 1 + i % 3]), 1) for i in range(150)] + [(text(i, ["boron"] * (i % 4 == 0)), 0) for i in range(150, 600)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    new = [(text(i, put), toxic) for i in range(600, 620) for put, toxic in ((["morron", "trsh"], 1), (["idi0t"], 1), (["boron"], 0), ([], 0))]
+    scored = toxicity.score_toxicity(spark.createDataFrame(new, "text string, toxic int"), model)
+    assert scored.where("(toxicity >= 0.5) = (toxic = 1)").count() == 80
+
+
 # Likelihood
 
 def test_lattice_sums_all_segmentations():
