@@ -8,7 +8,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import contamination, language, lattice_lm, near_duplicates, neighbours, packing, sharding, toxicity, url_filter
+from cartlens.llm import (
+    contamination, language, lattice_lm, near_duplicates, near_vectors, neighbours, packing, ranked_search, sharding, toxicity, url_filter,
+)
 from cartlens.sources.tables import read_table
 
 
@@ -104,3 +106,13 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates.near_duplicate_groups(read_table(spark, sf_dir, "documents"), words=4)
+
+
+def near_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies, within its label, that each embedding belongs to."""
+    return near_vectors.near_vector_groups(read_table(spark, sf_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.search_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
