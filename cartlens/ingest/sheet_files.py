@@ -12,7 +12,6 @@ earliest export that has a typed row for it, so no export waits for another.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +19,7 @@ from pyspark.sql import functions as F
 from cartlens.ingest.cells import rejected_cells, typed_lines
 from cartlens.ingest.merge import first_export_wins
 from cartlens.schema import CART_COLUMNS, CARTS
-
-FILE_ROWS = "batch_id bigint, exported_at timestamp, row_number bigint, cells array<string>, refused string"
-ROWS_A_BATCH = 10_000
+from cartlens.sources.sheets import cell_of, sheet_rows
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,64 +32,23 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sheet_rows(files: DataFrame) -> DataFrame:
-    """The data rows of each file as cells in the order of CART_COLUMNS.
+def cart_rows(files: DataFrame) -> DataFrame:
+    """The data rows of each file as cells in the order of CART_COLUMNS:
+    batch_id, exported_at, row_number, cells and refused.
 
-    The header is row 1, and a row counts once however many line breaks its
-    cells hold. A row with more or fewer cells than the header has NULL cells.
-    A refused file gives one row, with the reason in ``refused``; an accepted
-    one without data rows gives none.
+    A row with more or fewer cells than the header has NULL cells. A refused
+    file gives one row, with the reason in ``refused``; an accepted one without
+    data rows gives none.
     """
-    columns = list(CART_COLUMNS)
-
-    def parse(batches: Iterator) -> Iterator:
-        import csv
-        import io
-
-        import pandas as pd
-
-        csv.field_size_limit(2**31 - 1)
-
-        def reader(text: str):
-            return csv.reader(io.StringIO(text, newline=""), strict=True)
-
-        def refusal(text: str) -> str | None:
-            try:
-                rows = reader(text)
-                header = next(rows, [])
-                for _ in rows:
-                    pass
-            except csv.Error as error:
-                return f"broken quoting: {error}"
-            if sorted(header) != sorted(columns):
-                return "header: " + ",".join(header)
-            return None
-
-        def frame(rows: list) -> pd.DataFrame:
-            return pd.DataFrame(rows, columns=["batch_id", "exported_at", "row_number", "cells", "refused"]).astype(
-                {"row_number": "Int64"})
-
-        for batch in batches:
-            for file in batch.itertuples(index=False):
-                reason = refusal(file.content)
-                if reason is not None:
-                    yield frame([(file.batch_id, file.exported_at, None, None, reason)])
-                    continue
-                rows = reader(file.content)
-                header = next(rows)
-                places = [header.index(c) for c in columns]
-                out = []
-                for number, row in enumerate(rows, start=2):
-                    cells = [row[p] for p in places] if len(row) == len(header) else None
-                    out.append((file.batch_id, file.exported_at, number, cells, None))
-                    if len(out) == ROWS_A_BATCH:
-                        yield frame(out)
-                        out = []
-                if out:
-                    yield frame(out)
-
-    # One file is one task's work; a sheet has a bounded number of cells.
-    return files.select("batch_id", "exported_at", "content").repartition("batch_id").mapInPandas(parse, FILE_ROWS)
+    fits = F.sort_array("header") == F.sort_array(F.array(*[F.lit(c) for c in CART_COLUMNS]))
+    refused = F.when(F.col("broken").isNotNull(), F.concat(F.lit("broken quoting: "), "broken")).when(
+        ~fits, F.concat(F.lit("header: "), F.array_join("header", ",")))
+    whole = F.size("cells") == F.size("header")
+    rows = sheet_rows(files.select("batch_id", "exported_at", "content"), "content").withColumn("refused", refused)
+    data = F.col("row_number") > 1
+    return rows.where(F.when(F.col("refused").isNull(), data).otherwise(F.coalesce(~data, F.lit(True)))).select(
+        "batch_id", "exported_at", F.when(data, F.col("row_number")).alias("row_number"),
+        F.when(data & whole, F.array(*[cell_of(c) for c in CART_COLUMNS])).alias("cells"), "refused")
 
 
 def load_sheet_files(files: DataFrame, carts: DataFrame, out_dir: str) -> DataFrame:
@@ -111,7 +67,7 @@ def load_sheet_files(files: DataFrame, carts: DataFrame, out_dir: str) -> DataFr
         df.write.mode("error").parquet(path)
         return spark.read.parquet(path)
 
-    rows = written(sheet_rows(files), "rows").where(F.col("refused").isNull())
+    rows = written(cart_rows(files), "rows").where(F.col("refused").isNull())
     lines = rows.where(F.col("cells").isNotNull()).select(
         "batch_id", "row_number", "exported_at", *[F.col("cells")[i].alias(c) for i, c in enumerate(CART_COLUMNS)])
     ragged = rows.where(F.col("cells").isNull()).select(

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from cartlens.ingest import cells, merge
 from cartlens.ingest.dimensions import load_dimensions
+from cartlens.ingest.drift import schema_drift
+from cartlens.ingest.kpi_store import KpiStore
 from cartlens.plans import approx, customers, history, kpis, models, products, quality, segments, trends, views
 from cartlens.session import resumable_folder, run_folder
 from cartlens.sources.tables import CartTables
@@ -115,6 +117,12 @@ def merge_table_compaction(spark: SparkSession, root: str) -> DataFrame:
     return merge.compact(_merged(spark, root, "merge_table_compaction")).table()
 
 
+def sheet_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The column types of each worksheet export, and how many cells the cart
+    table would refuse."""
+    return schema_drift(CartTables(spark, root).table("cart_sheet_files"))
+
+
 def dimension_table_load(spark: SparkSession, root: str) -> DataFrame:
     """Load customers and products as catalog tables under their declared
     schemas; rows, distinct keys and NULL keys per table."""
@@ -133,6 +141,48 @@ def kpi_view_registration(spark: SparkSession, root: str) -> DataFrame:
     return views.view_row_counts(spark, names)
 
 
+def kpi_view_publication(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the KPIs as lasting views over the cart table, merge every sheet
+    export into it, and read the views in another session: rows and total of each."""
+    tables = CartTables(spark, root)
+    folder = run_folder(spark, "kpi_publication")
+    database = f"kpis_{os.path.basename(folder)}"
+    load_dimensions(spark, tables.customers, tables.products, folder).collect()
+    table = _merge_table(spark, root, "kpi_published", folder)
+    here = spark.catalog.currentDatabase()
+    merge.define_view(table, f"{table.name}_merged", f"parquet.`{os.path.join(root, 'cart_events.parquet')}`")
+    views.publish_views(spark, database, f"{here}.{table.name}_merged", f"{here}.customers", f"{here}.products")
+    merge.merge_exports(table, tables.exports)
+    seen = views.published_totals(spark.newSession(), database)
+    return spark.createDataFrame(seen.collect(), seen.schema)  # one row per view
+
+
+def kpi_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the stored KPIs current while exports are merged one after the other
+    and the first is withdrawn; the KPIs before, after the merges and at the end."""
+    tables = CartTables(spark, root)
+    folder = run_folder(spark, "kpi_incremental_refresh")
+    table = _merge_table(spark, root, "kpi_incremental", folder)
+    store = KpiStore(spark, os.path.join(folder, "kpis"))
+
+    def published() -> DataFrame:
+        return store.publish(tables.customers, tables.products)
+
+    store.refresh(table)
+    moments = dict.fromkeys(("loaded", "merged", "withdrawn"), published())
+    exports = merge.export_ids(tables.exports)
+    for batch_id in exports:
+        merge.merge_exports(table, tables.exports.where(F.col("batch_id") == batch_id))
+        store.refresh(table)
+    if exports:
+        moments["merged"] = published()
+        merge.withdraw_export(table, tables.exports, exports[0])
+        store.refresh(table)
+        moments["withdrawn"] = published()
+    parts = [kpis.select(F.lit(moment).alias("moment"), "*") for moment, kpis in moments.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def kpi_report(spark: SparkSession, root: str) -> DataFrame:
     """Compute all seventeen KPIs over one read of the tables and publish
     them as Parquet under a new folder; the row count of each."""

@@ -1,12 +1,14 @@
-"""The KPIs as named views over catalog tables, and the dashboard refresh
-that computes all of them over one read of the tables."""
+"""The KPIs as named views over catalog tables, for one session or for all
+that share the catalog, and the dashboard refresh that computes all of them over
+one read of the tables."""
 
 from __future__ import annotations
 
-import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cartlens.plans import kpis
 
@@ -25,6 +27,39 @@ def register_views(spark: SparkSession, carts: DataFrame, customers: DataFrame,
     return list(KPI_NAMES)
 
 
+def publish_views(spark: SparkSession, database: str, carts: str, customers: str, products: str) -> None:
+    """Publish the KPIs as views in ``database``, so that any session with this
+    catalog can read them by name.
+
+    ``carts``, ``customers`` and ``products`` name catalog tables or views. The
+    views hold SQL text, not rows: they resolve these names when they are read.
+    Publishing again replaces them.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, source in (("cart_events", carts), ("customers", customers), ("products", products)):
+        columns = ", ".join(f"`{c}`" for c in spark.table(source).columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {columns} FROM {source}")
+    text = resources.files("cartlens.plans").joinpath("kpi_views.sql").read_text().replace("{db}", database)
+    for statement in text.split(";\n"):
+        if statement.strip():
+            spark.sql(statement)
+
+
+def published_totals(spark: SparkSession, database: str) -> DataFrame:
+    """view_name, row_count and measure_total of each view in ``database``, read
+    now. The measure is a view's first numeric column that isn't a key."""
+    parts = []
+    for name in KPI_NAMES:
+        view = spark.table(f"{database}.{name}")
+        measure = next(f.name for f in view.schema if isinstance(f.dataType, NumericType) and f.name != "product_id")
+        parts.append(view.agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("row_count"),
+                              F.sum(measure).cast("double").alias("measure_total")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     """view_name and row_count of each view, read now."""
     parts = [spark.table(n).agg(F.lit(n).alias("view_name"), F.count(F.lit(1)).alias("row_count"))

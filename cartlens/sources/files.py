@@ -1,10 +1,8 @@
-"""File readers: typed CSV tables, folders of sheet exports, and the
-schema-inferring reader the staging step of a plain sheet load uses."""
+"""File readers: typed CSV tables, and the schema-inferring reader the staging
+step of a plain sheet load uses."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
@@ -25,21 +23,6 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     )
 
 
-def read_sheet_export(spark: SparkSession, root: str, worksheet: str) -> DataFrame:
-    """Read every line of one worksheet's exports as text cells.
-
-    ``{root}/{worksheet}`` holds headered CSV files. Every cell is text, and
-    an empty or missing cell reads as an empty string, as the sheet shows it.
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(os.path.join(root, worksheet))
-    )
-    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns])
-
-
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered CSV with inferred column types; 32-bit integers are
     widened to 64 bits so that keys keep one type from batch to batch."""

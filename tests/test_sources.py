@@ -1,5 +1,5 @@
 """CSV readers: headers bound by name, strict parsing, inferred types
-widened to 64 bits, and sheet-export folders read as text cells."""
+widened to 64 bits, and worksheet exports read as text cells."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ import tempfile
 
 import pytest
 
-from cartlens.schema import CUSTOMERS
-from cartlens.sources.files import read_csv_table, read_inferred, read_sheet_export
+from cartlens.schema import CART_COLUMNS, CUSTOMERS
+from cartlens.sources.files import read_csv_table, read_inferred
+from cartlens.sources.sheets import broken_exports, read_sheet_export
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -48,3 +49,30 @@ def test_sheet_export_cells_stay_text(spark):
     _write(os.path.join(d, "carts"), "export-1.csv", 'cart_id,cart_value,traffic_source\n 007 ,"1,234.00",\n')
     row = read_sheet_export(spark, d, "carts").collect()[0]
     assert (row.cart_id, row.cart_value, row.traffic_source) == (" 007 ", "1,234.00", "")
+
+
+def test_each_export_is_bound_by_its_own_header(spark):
+    d = tempfile.mkdtemp(prefix="sheet-")
+    files = {
+        1: b'cart_id,customer_id,note\r\n1,7,"a ""b"",\r\nc"\r\n\r\n2,8,x,y\r\n',
+        2: b"customer_id,cart_id,cart_id\n7,1\r9,5\n",
+        3: b'cart_id\n"open\n',
+        4: b"",
+        5: b"cart_id\n 3\n",
+    }
+    for batch, text in files.items():
+        os.makedirs(os.path.join(d, "carts", f"batch_id={batch}"))
+        with open(os.path.join(d, "carts", f"batch_id={batch}", "sheet.csv"), "wb") as f:
+            f.write(text)
+    df = read_sheet_export(spark, d, "carts")
+    assert df.columns == ["batch_id", "row_number", *CART_COLUMNS, "other_cells"]
+    got = {(r.batch_id, r.row_number): (r.cart_id, r.customer_id, r.product_id, [tuple(c) for c in r.other_cells]) for r in df.collect()}
+    assert got == {
+        (1, 2): ("1", "7", None, [("note", 'a "b",\r\nc')]),
+        (1, 3): (None, None, None, []),
+        (1, 4): ("2", "8", None, [("note", "x"), (None, "y")]),
+        (2, 2): ("1\r9", "7", None, [("cart_id", "5")]),
+        (5, 2): (" 3", None, None, []),
+    }
+    broken = broken_exports(spark, d, "carts").collect()
+    assert [(r.batch_id, r.broken) for r in broken] == [(3, "row 2, cell 1")] and broken[0].file.endswith("sheet.csv")
