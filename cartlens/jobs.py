@@ -15,8 +15,8 @@ from cartlens.ingest import cells, merge
 from cartlens.ingest.dimensions import load_dimensions
 from cartlens.ingest.drift import schema_drift
 from cartlens.ingest.kpi_store import KpiStore
-from cartlens.plans import approx, customers, history, kpis, models, products, quality, segments, trends, views
-from cartlens.session import resumable_folder, run_folder
+from cartlens.plans import approx, attribution, baskets, customers, history, kpis, models, products, quality, segments, trends, views
+from cartlens.session import resumable_folder, run_folder, work_root
 from cartlens.sources.tables import CartTables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -201,6 +201,7 @@ customers_without_carts = over_tables(customers.customers_without_carts, "carts"
 customer_labels_normalized = over_tables(customers.customer_labels_normalized, "customers")
 customer_first_channel = over_tables(customers.customer_first_channel, "carts")
 customer_days_between_carts = over_tables(customers.customer_days_between_carts, "carts")
+active_customers_30_days = over_tables(customers.active_customers_30_days, "carts")
 new_vs_returning_by_month = over_tables(customers.new_vs_returning_by_month, "carts")
 top_customers_by_revenue = over_tables(customers.top_customers_by_revenue, "carts")
 
@@ -218,6 +219,17 @@ category_revenue_share = over_tables(products.category_revenue_share, "carts", "
 revenue_by_category_month = over_tables(products.revenue_by_category_month, "carts", "products")
 abandonment_by_category = over_tables(products.abandonment_by_category, "carts", "products")
 
+# Journeys and baskets.
+channel_attribution = over_tables(attribution.channel_attribution, "carts")
+product_sets_bought_together = over_tables(baskets.product_sets_bought_together, "carts")
+
+
+def product_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each buying customer that they haven't bought yet."""
+    work_root(spark)  # names the folder for the fit's checkpoints
+    return baskets.product_suggestions(CartTables(spark, root).carts)
+
+
 # Data quality.
 traffic_source_normalized = over_tables(quality.traffic_source_normalized, "carts")
 abandonment_by_channel = over_tables(quality.abandonment_by_channel, "carts")
@@ -244,6 +256,7 @@ def cart_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 # Cart histories.
 abandoned_cart_recovery = over_tables(history.abandoned_cart_recovery, "carts")
+abandoned_cart_recovery_curve = over_tables(history.abandoned_cart_recovery_curve, "carts")
 
 
 def cart_version_history(spark: SparkSession, root: str) -> DataFrame:

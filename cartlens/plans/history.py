@@ -1,27 +1,32 @@
-"""What became of a cart: whether its customer came back for the product, and
-every state that the cart table and the sheet exports have shown it in."""
+"""What became of a cart: whether and when its customer came back for the
+product, and every state that the cart table and the sheet exports have shown it in."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.calendar import utc_day
+from cartlens.functions.bands import SESSION_BANDS, band
+from cartlens.functions.calendar import MICROS_PER_DAY, utc_day
 from cartlens.ingest.cells import typed_lines
 from cartlens.plans.kpis import is_abandoned, is_completed
 from cartlens.plans.quality import DEDUP_TIE_BREAK
 from cartlens.schema import CART_COLUMNS
 
 
-def abandoned_cart_recovery(carts: DataFrame) -> DataFrame:
-    """Each abandoned cart with ``recovered_at``, the first later time at which
+RECOVERY_COLUMNS = ("cart_id", "customer_id", "product_id", "cart_date", "cart_value")
+
+
+def abandoned_cart_recovery(carts: DataFrame, shown: Sequence[str] = RECOVERY_COLUMNS) -> DataFrame:
+    """The ``shown`` columns of each abandoned cart with ``recovered_at``, the first later time at which
     the same customer completed a cart with the same product.
 
     The next purchase is sought within the cart's day, then among the first
     purchases of later days, so that a customer with very many carts of one
     product is spread over the days.
     """
-    shown = ["cart_id", "customer_id", "product_id", "cart_date", "cart_value"]
     pair = ["customer_id", "product_id"]
     has_pair = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
     bought_at = F.when(is_completed(), F.col("cart_date"))
@@ -44,6 +49,28 @@ def abandoned_cart_recovery(carts: DataFrame) -> DataFrame:
     return found.unionByName(without_pair)
 
 
+def abandoned_cart_recovery_curve(carts: DataFrame) -> DataFrame:
+    """How long abandoned carts stay lost, per session-length band: the share
+    still lost after each number of days at which some were recovered.
+
+    A cart that isn't recovered yet counts among those at risk for the days it
+    could be observed, up to the latest cart_date of the table, and not as lost
+    for good (the product-limit estimate).
+    """
+    known = carts.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    waited = abandoned_cart_recovery(known, ["customer_id", "product_id", "cart_date", "session_minutes"])
+    latest = carts.agg(F.max("cart_date")).scalar()
+    micros = F.unix_micros(F.coalesce("recovered_at", latest)) - F.unix_micros("cart_date")
+    per_wait = waited.groupBy(
+        band(F.col("session_minutes"), *SESSION_BANDS).alias("session_band"), F.call_function("div", micros, F.lit(MICROS_PER_DAY)).alias("wait_days"),
+    ).agg(F.count(F.lit(1)).alias("_carts"), F.count("recovered_at").alias("recovered"))
+    longest_first = Window.partitionBy("session_band").orderBy(F.desc("wait_days"))
+    at_risk = per_wait.withColumn("at_risk", F.sum("_carts").over(longest_first)).where("recovered > 0")
+    shortest_first = Window.partitionBy("session_band").orderBy("wait_days")
+    lost = F.product(1 - F.col("recovered") / F.col("at_risk")).over(shortest_first)
+    return at_risk.select("session_band", "wait_days", "at_risk", "recovered", lost.alias("lost_share"))
+
+
 def cart_versions(carts: DataFrame, exports: DataFrame) -> DataFrame:
     """Every state of each cart with its period of validity.
 
