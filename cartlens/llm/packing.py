@@ -8,6 +8,7 @@ in the others, so a group has one sequence with padding at most.
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 
@@ -24,6 +25,22 @@ PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 
+# The pattern's look-ahead keeps one state for each blank, so very long runs of blanks are encoded on their own.
+LONG_TEXT = 100_000
+BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def pieces(text: str) -> Iterator[tuple[bool, str]]:
+    """``text`` in parts that can be encoded one by one, and whether each is a run
+    of blanks. The last blank of a run belongs to what follows."""
+    at = 0
+    for run in BLANKS.finditer(text) if len(text) > LONG_TEXT else ():
+        end = run.end() - (run.end() < len(text))
+        yield False, text[at : run.start()]
+        yield True, text[run.start() : end]
+        at = end
+    yield False, text[at:]
+
 
 def token_ids(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     """Binary column: the ids of ``text`` and the end id, 32 bits each,
@@ -37,9 +54,15 @@ def token_ids(spark: SparkSession, text: Column, vocabulary: str) -> Column:
         from tiktoken import Encoding
 
         encoding = Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens=SPECIAL)
+        blank = Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks.value, special_tokens={})
         end = np.array([END], "<u4").tobytes()
+
+        def ids(text: str) -> bytes:
+            parts = ((blank if run else encoding).encode_to_numpy(part, allowed_special="all") for run, part in pieces(text))
+            return b"".join(part.astype("<u4").tobytes() for part in parts) + end
+
         for column in columns:
-            yield pa.array((encoding.encode_to_numpy(t.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end for t in column), pa.binary())
+            yield pa.array((ids(t.as_py() or "") for t in column), pa.binary())
 
     return encode(text)
 
