@@ -9,6 +9,7 @@ vectors, and these are ranked by their exact distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from heapq import heappop, heappush
 
 import numpy as np
@@ -81,21 +82,24 @@ def nearest_neighbours(vectors: DataFrame, is_query, *, key: str = "vec_id", vec
     query_id, rank (from 1), vec_id and score, the Euclidean distance.
 
     A row is never its own neighbour; ties go to the smaller key. Vectors that
-    are NULL, zero, or hold a NULL or non-finite number take no part, nor do
-    those whose length isn't the most common one. With ``candidates`` vectors
-    or fewer the search is exact. Rows that repeat key and vector count once.
+    are NULL, zero, or hold a NULL or non-finite number take no part. Vectors of
+    different lengths have no distance, so each length has a search of its own.
+    With ``candidates`` vectors or fewer it is exact. Rows that repeat key and
+    vector count once.
     """
-    spark = vectors.sparkSession
     numbers = F.col(vector).cast("array<double>")
     sound = F.forall(numbers, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(numbers, lambda x: x != 0)
     usable = vectors.where(F.col(key).isNotNull() & sound).select(F.col(key).alias("id"), numbers.alias("v"), is_query.alias("asks"))
-    lengths = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    out = f"query_id {vectors.schema[key].dataType.simpleString()}, rank int, vec_id {vectors.schema[key].dataType.simpleString()}, score double"
-    if lengths is None:
-        return spark.createDataFrame([], out)
-    size, rows = lengths
-    usable = usable.where(F.size("v") == size)
+    kind = vectors.schema[key].dataType.simpleString()
+    out = f"query_id {kind}, rank int, vec_id {kind}, score double"
+    lengths = usable.groupBy(F.size("v").alias("n")).count().orderBy("n").collect()
+    found = [_nearest_of_length(usable.where(F.size("v") == n), n, rows, k, candidates, out) for n, rows in lengths]
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame([], out)
 
+
+def _nearest_of_length(usable: DataFrame, size: int, rows: int, k: int, candidates: int, out: str) -> DataFrame:
+    """:func:`nearest_neighbours` among ``rows`` vectors of ``size`` numbers."""
+    spark = usable.sparkSession
     drawn = usable.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) < SAMPLE_VECTORS / rows).select("v").toArrow()["v"].combine_chunks()
     sample = _matrix(drawn) if len(drawn) else np.zeros((1, size))
     half, centroids = size // 2, max(1, min(MAX_CENTROIDS, len(sample), round((rows / CELL_VECTORS) ** 0.5)))
