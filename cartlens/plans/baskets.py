@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cartlens.operators.ranking import top_k_per_group
 from cartlens.operators.sequence import global_positions
 from cartlens.plans.kpis import completed
+from cartlens.session import work_root
 
 TASTES = 16  # numbers that describe a customer or a product
 TIERS = (16, 256)  # customers by how many products they bought: asked for that many spare suggestions
@@ -27,20 +29,44 @@ def product_sets_bought_together(carts: DataFrame, least: int = 20, one_in: int
 
     lift compares their number with what it would be if each product was bought
     independently of the others.
+
+    Each set is found from its least bought product: that one's customers go to
+    one task with what else they bought more of, and sets grow there one product
+    at a time while enough customers share them. So the most bought products,
+    which have the most customers, have the fewest others to grow by.
     """
-    baskets = purchases(carts).groupBy("customer_id").agg(F.collect_list("product_id").alias("items")).select("items").persist()
-    try:
-        n = baskets.count()
-        if not n:
-            return carts.sparkSession.createDataFrame([], "products array<bigint>, customers bigint, lift double")
-        wanted = max(least, -(-n // one_in))
-        # Half a customer less keeps the share clear of rounding.
-        found = FPGrowth(itemsCol="items", minSupport=min(1.0, (wanted - 0.5) / n)).fit(baskets).freqItemsets.checkpoint()
-    finally:
-        baskets.unpersist()
-    sets = found.where(F.size("items") > 1).select(F.sort_array("items").alias("products"), F.col("freq").alias("customers"))
-    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product"), (F.col("freq") / n).alias("share"))
-    expected = sets.select("products", "customers", F.explode("products").alias("product")).join(single, "product").groupBy("products", "customers").agg(
+    work_root(carts.sparkSession)
+    bought = purchases(carts).select("customer_id", "product_id").checkpoint()
+    n = bought.select("customer_id").distinct().count()
+    wanted = max(least, -(-n // one_in))
+    often = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= wanted).checkpoint()
+    baskets = bought.join(often, "product_id").groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("buyers", "product_id"))).alias("items"))
+    after = baskets.select("items", F.posexplode("items").alias("at", "item")).select(
+        F.col("item.product_id").alias("first"), F.slice(F.col("items.product_id"), F.col("at") + 2, F.size("items")).alias("others")).where(F.size("others") > 0)
+
+    def grow(group: pa.Table) -> pa.Table:
+        others, found = group["others"].combine_chunks(), []
+        owner = np.repeat(np.arange(len(others)), others.value_lengths().to_numpy())
+        items, place = np.unique(others.flatten().to_numpy(), return_inverse=True)
+        shared = []  # each product with its customers, a bit for each
+        for item, own in zip(items.tolist(), np.split(owner[np.argsort(place, kind="stable")], np.cumsum(np.bincount(place))[:-1])):
+            if len(own) >= wanted:
+                who = np.zeros(len(others), bool)
+                who[own] = True
+                shared.append((item, int.from_bytes(np.packbits(who).tobytes())))
+
+        def extend(products: list[int], candidates: list[tuple[int, int]]) -> None:
+            for i, (item, who) in enumerate(candidates):
+                found.append((sorted([*products, item]), who.bit_count()))
+                both = ((other, who & theirs) for other, theirs in candidates[i + 1 :])
+                extend([*products, item], [(other, b) for other, b in both if b.bit_count() >= wanted])
+
+        extend([group["first"][0].as_py()], shared)
+        return pa.table({"products": pa.array([f[0] for f in found], pa.list_(pa.int64())), "customers": pa.array([f[1] for f in found], pa.int64())})
+
+    sets = after.groupBy("first").applyInArrow(grow, "products array<bigint>, customers bigint")
+    share = often.select(F.col("product_id").alias("product"), (F.col("buyers") / n).alias("share"))
+    expected = sets.select("products", "customers", F.explode("products").alias("product")).join(share, "product").groupBy("products", "customers").agg(
         F.product("share").alias("share"))
     return expected.select("products", "customers", (F.col("customers") / n / F.col("share")).alias("lift"))
 
