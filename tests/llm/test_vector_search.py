@@ -26,3 +26,26 @@ def test_each_length_is_searched_on_its_own(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = neighbours.nearest_neighbours(vectors, F.lit(True), k=1).collect()
     assert {(r.query_id, r.vec_id, r.score) for r in got} == {(1, 2, 1.0), (2, 1, 1.0), (3, 2, 1.5), (4, 5, 3.0), (5, 4, 3.0)}
+
+
+def test_a_part_gives_exact_neighbours_in_order(spark):
+    pick = np.random.default_rng(3)
+    # Far from the origin, products of vectors round more than their distances differ.
+    x = pick.integers(0, 4, (3000, 6)) * 1e-3 + 1e3
+    names = pick.permutation(3000)
+    for place, at, score in neighbours._nearest_of_part(x[:40], names[:40], x, names, 10):
+        i = place[0]
+        true = np.sqrt(((x - x[i]) ** 2).sum(1))
+        want = [j for j in np.lexsort((names, true)) if j != i][:10]
+        assert at.tolist() == want and score.tolist() == true[want].tolist()
+
+
+def test_the_driver_keeps_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_VECTORS", 0.001)  # as many cells as a very large table asks for
+    pick = np.random.default_rng(5).standard_normal((600, 4))
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(pick.tolist())], "vec_id long, embedding array<double>")
+    kept = []
+    learn = neighbours._centroids
+    monkeypatch.setattr(neighbours, "_centroids", lambda x, k: kept.append(k) or learn(x, k))
+    assert neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0).count() == 60
+    assert max(kept) <= 128
