@@ -5,7 +5,7 @@ value outliers, a wide table for ad hoc work and the session histogram."""
 from __future__ import annotations
 
 from decimal import Decimal
-
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,35 +41,20 @@ def abandonment_by_channel(carts: DataFrame) -> DataFrame:
     )
 
 
-def _as_text(df: DataFrame, name: str) -> F.Column:
-    """A lossless text form of a column, for counting distinct values of
-    columns of different types together."""
-    dtype = df.schema[name].dataType.simpleString()
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(F.col(name)).cast("string")
-    return F.col(name).cast("string")
-
-
 def cart_null_profile(carts: DataFrame) -> DataFrame:
     """Per cart column: total rows, NULL rows and exact distinct non-NULL
-    values. Columns are unpivoted into (column, value) pairs and counted
-    with partial aggregation, so no column needs its own pass."""
-    names = [f.name for f in CARTS.fields]
-    total = carts.agg(F.count(F.lit(1))).scalar()
-    pairs = carts.select(*[_as_text(carts, n).alias(n) for n in names]).unpivot(
-        [], names, "column_name", "value"
-    )
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    profile = per_value.groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_rows"),
-        F.count("value").alias("distinct_values"),
-    )
-    # Every column has its row, even if the table is empty.
-    listed = carts.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
-    return listed.join(profile, "column_name", "left").select(
-        "column_name", total.alias("total_rows"), F.coalesce("null_rows", F.lit(0).cast("bigint")).alias("null_rows"),
-        F.coalesce("distinct_values", F.lit(0).cast("bigint")).alias("distinct_values"),
-    )
+    values. Each column is read and counted on its own, so that a task holds
+    the distinct values of one column only, in the column's own type."""
+    def profile(name: str) -> DataFrame:
+        per_value = carts.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("_n"))
+        # Every column has its row, even if the table is empty.
+        return per_value.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("total_rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("null_rows"),
+            F.count("value").alias("distinct_values"),
+        ).select(F.lit(name).alias("column_name"), "total_rows", "null_rows", "distinct_values")
+
+    return reduce(DataFrame.unionByName, [profile(f.name) for f in CARTS.fields])
 
 
 def orphan_carts(carts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

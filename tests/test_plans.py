@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartlens.plans import kpis
+from cartlens.plans import kpis, quality
 from cartlens.sources.tables import CartTables
 from tests.conftest import table_dir
 
@@ -42,3 +42,10 @@ def test_device_join_sees_aggregated_carts(tables):
     plan = kpis.abandonment_by_device(tables.carts, tables.customers)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert "Aggregate [customer_id" in plan[join_at:]
+
+
+def test_column_profile_counts_each_column_in_its_own_type(tables):
+    plan = quality.cart_null_profile(tables.carts)._jdf.queryExecution().optimizedPlan().toString()
+    # Rows of all columns in one aggregate would put every distinct value of a split in one task's memory.
+    assert "Expand" not in plan and "as string" not in plan
+    assert "Aggregate [cart_id" in plan and "Aggregate [loaded_at" in plan
