@@ -62,6 +62,18 @@ def test_refreshes_equal_recomputation(spark, tmp_path):
     assert len(check()) == len(withdrawn)
 
 
+def test_a_refresh_writes_changed_sums_only(spark, tmp_path):
+    carts, _, _ = frames(spark)
+    table = merge.create_table(merge.MergeTable(spark, str(tmp_path / "table"), name="changed_carts"), carts)
+    store = kpi_store.KpiStore(spark, str(tmp_path / "kpis"))
+    store.refresh(table)
+    held = spark.read.parquet(str(tmp_path / "kpis" / "sums" / "*")).count()
+    merge.merge_exports(table, spark.createDataFrame([line(1, 2, "101")], SHEET_EXPORTS))
+    store.refresh(table)
+    # One cart counts once by customer, by product and by band.
+    assert spark.read.parquet(str(tmp_path / "kpis" / "sums" / "*")).count() == held + 3
+
+
 def test_a_stopped_refresh_has_no_effect(spark, tmp_path, monkeypatch):
     carts, customers, products = frames(spark)
     table = merge.create_table(merge.MergeTable(spark, str(tmp_path / "table"), name="stopped_carts"), carts)
