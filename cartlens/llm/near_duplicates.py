@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.words import Words, keys, mix, shingles, slices, split_words, word_hashes
@@ -165,9 +165,10 @@ def near_duplicate_groups(texts: DataFrame, *, key: str = "doc_id", text: str =
     classes = sketched.where(F.col("twin").isNotNull() & F.col("id").isNotNull()).groupBy("twin").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("registers").alias("registers"))
     classes = classes.checkpoint()
-    buckets = classes.select("id", F.posexplode("bands").alias("band", "mark"))
-    hubs = buckets.groupBy("band", "mark").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = buckets.join(hubs, ["band", "mark"]).where("id != hub").select("hub", "id").distinct()
+    # A mark is mixed with its band's key, so it names the bucket alone.
+    buckets = classes.select("id", F.explode("bands").alias("mark"))
+    hub = F.min("id").over(Window.partitionBy("mark"))
+    members = buckets.withColumn("hub", hub).where("id != hub").select("hub", "id").distinct().checkpoint()
     grouped = members.groupBy("hub").agg(F.count("*").alias("others"), F.min("id").alias("one")).checkpoint()
 
     @F.arrow_udf("double")
