@@ -18,14 +18,14 @@ from cartlens.ingest.merge import MergeTable, export_ids, merge_exports
 from cartlens.schema import SHEET_EXPORTS
 
 
-def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Sheet export lines arriving as Parquet files."""
-    return (
-        spark.readStream.schema(SHEET_EXPORTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(landing_dir)
-    )
+def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1, bytes_per_batch: int = 256 << 20) -> DataFrame:
+    """Sheet export lines arriving as Parquet files.
+
+    Every micro-batch looks its keys up in the whole cart table. Without
+    ``files_per_batch`` a backlog is taken ``bytes_per_batch`` at a time, so that
+    the number of look-ups follows its size and not its number of exports."""
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(SHEET_EXPORTS).option(*limit).option("latestFirst", False).parquet(landing_dir)
 
 
 def _merge_batch(table: MergeTable, landing_dir: str):

@@ -79,3 +79,17 @@ def test_export_of_many_files_is_merged_whole(spark, data_root):
             sheet_merge.export_stream(spark, landing), streamed, os.path.join(folder, "checkpoint"), landing))
     batch = merge_exports(MergeTable(spark, os.path.join(folder, "batch"), "many_files_batch"), export, carts=t.carts)
     assert streamed.table().exceptAll(batch.table()).isEmpty() and batch.table().exceptAll(streamed.table()).isEmpty()
+
+
+def test_a_streamed_backlog_is_merged_by_size(spark, data_root):
+    t = CartTables(spark, os.path.join(data_root, "sf0.001"))
+    folder = run_folder(spark, "backlog_test")
+    landing = os.path.join(folder, "landing")
+    for row in t.exports.select("batch_id").distinct().orderBy("batch_id").collect():
+        t.exports.where(F.col("batch_id") == row.batch_id).repartition(2).write.mode("append").parquet(landing)
+    table = create_table(MergeTable(spark, os.path.join(folder, "table"), name="backlog_carts"), t.carts)
+    monthly.run_to_end(sheet_merge.start_stream_merge(
+        sheet_merge.export_stream(spark, landing, files_per_batch=None), table, os.path.join(folder, "checkpoint"), landing))
+    assert table.ledger().select("attempt_id").distinct().count() == 1
+    whole = merge_exports(MergeTable(spark, os.path.join(folder, "whole"), name="backlog_whole"), t.exports, t.carts)
+    assert table.table().exceptAll(whole.table()).isEmpty() and whole.table().exceptAll(table.table()).isEmpty()
