@@ -8,13 +8,12 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.ranking import top_k_per_group
+from cartlens.operators.best_products import best_products
 from cartlens.operators.sequence import global_positions
 from cartlens.plans.kpis import completed
 from cartlens.session import work_root
 
 TASTES = 16  # numbers that describe a customer or a product
-TIERS = (16, 256)  # customers by how many products they bought: asked for that many spare suggestions
 
 
 def purchases(carts: DataFrame) -> DataFrame:
@@ -80,22 +79,14 @@ def product_suggestions(carts: DataFrame, k: int = 10) -> DataFrame:
     feedback). A customer has fewer suggestions only where fewer products are left.
     """
     bought = purchases(carts)
-    users = global_positions(bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("own")), [F.col("customer_id")], "user").checkpoint()
+    users = global_positions(bought.select("customer_id").distinct(), [F.col("customer_id")], "user").checkpoint()
     items = global_positions(bought.select("product_id").distinct(), [F.col("product_id")], "item").checkpoint()
     numbered = bought.join(users, "customer_id").join(items, "product_id").select(
-        F.col("user").cast("int"), F.col("item").cast("int"), F.col("times").cast("float")).checkpoint()
-    out = "customer_id", "rank", "product_id", "score"
+        "customer_id", "product_id", F.col("user").cast("int"), F.col("item").cast("int"), F.col("times").cast("float")).checkpoint()
     if numbered.isEmpty():
         return bought.select("customer_id", F.lit(1).alias("rank"), "product_id", F.lit(0.0).alias("score"))
     model = ALS(rank=TASTES, maxIter=8, regParam=0.05, alpha=20.0, implicitPrefs=True, userCol="user", itemCol="item", ratingCol="times",
                 seed=1, coldStartStrategy="drop").fit(numbered)
-
-    most = users.agg(F.max("own")).first()[0]
-    found, low = None, 0
-    for high in [*[t for t in TIERS if t < most], most]:
-        asked = users.where(F.col("own").between(low + 1, high)).select(F.col("user").cast("int"))
-        part = model.recommendForUserSubset(asked, k + high).select("user", F.inline("recommendations"))
-        found, low = part if found is None else found.unionByName(part), high
-    fresh = found.join(numbered, ["user", "item"], "left_anti")
-    best = top_k_per_group(fresh, ["user"], [F.desc("rating"), F.asc("item")], k, "rank")
-    return best.join(users, "user").join(items, "item").select("customer_id", F.col("rank").cast("int"), "product_id", F.col("rating").cast("double").alias("score")).select(*out)
+    customers = users.join(model.userFactors, F.col("user") == F.col("id")).select("customer_id", "features")
+    products = items.join(model.itemFactors, F.col("item") == F.col("id")).select("product_id", "features")
+    return best_products(customers, products, numbered.select("customer_id", "product_id"), k)

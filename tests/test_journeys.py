@@ -9,9 +9,11 @@ import itertools
 import random
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens.operators.best_products import best_products
 from cartlens.operators.sequence import with_previous
 from cartlens.plans import attribution, baskets
 from cartlens.schema import CARTS
@@ -86,3 +88,37 @@ def test_suggestions_beat_the_most_popular_products(spark):
     popular = [p for p, _ in collections.Counter(p for _, p, *_ in rows).most_common()]
     by_popularity = sum(10**10 + held_out[c] in [p for p in popular if (c, p) not in bought][:8] for c in range(120))
     assert hits > 2 * by_popularity
+
+
+def test_suggestions_do_not_pair_every_customer_with_every_product(spark, capsys):
+    pick = random.Random(4)
+    rows = [(c, pick.randrange(20), 1, "Ads", 0) for c in range(30) for _ in range(3)]
+    baskets.product_suggestions(carts(spark, rows), k=2).explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_best_products_equal_brute_force(spark):
+    draw = np.random.default_rng(5)
+    products = draw.normal(size=(300, 4)) * draw.exponential(size=(300, 1)) ** 3
+    products[100:200] = products[100] * draw.uniform(0.5, 1, size=(100, 1))  # many alike
+    products[200:210] = 0
+    customers = draw.normal(size=(80, 4)) * draw.exponential(size=(80, 1))
+    customers[7], customers[8] = 0, 1e-30 * customers[8]
+    products, customers = products.astype(np.float32).astype(float), customers.astype(np.float32).astype(float)
+    taken = {(c, p) for c in range(80) for p in draw.integers(0, 300, 20).tolist()} | {(3, p) for p in range(297)} | {(4, p) for p in range(300)}
+
+    def vectors(x, name):
+        return spark.createDataFrame([(i + 10**10, v.tolist()) for i, v in enumerate(x)], f"{name} long, features array<float>")
+
+    pairs = spark.createDataFrame([(c + 10**10, p + 10**10) for c, p in taken], "customer_id long, product_id long")
+    got = collections.defaultdict(list)
+    for r in best_products(vectors(customers, "customer_id"), vectors(products, "product_id"), pairs, 5, shelf=40, leaf=8).orderBy("customer_id", "rank").collect():
+        got[r.customer_id - 10**10].append((r.rank, r.product_id - 10**10, r.score))
+    for c in range(80):
+        left = [p for p in range(300) if (c, p) not in taken]
+        want = sorted((float(products[p] @ customers[c]) for p in left), reverse=True)[:5]
+        assert [n for n, *_ in got[c]] == list(range(1, len(want) + 1))
+        assert len({p for _, p, _ in got[c]} & set(left)) == len(want)
+        assert [s for *_, s in got[c]] == pytest.approx(want, rel=1e-5, abs=0)
+        assert [s for *_, s in got[c]] == pytest.approx([float(products[p] @ customers[c]) for _, p, _ in got[c]], rel=1e-5, abs=0)
